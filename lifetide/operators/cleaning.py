@@ -12,7 +12,8 @@ from lifetide.functions.predicates import (
     not_cancellation,
     positive,
 )
-from lifetide.operators.ordering import exact_quantiles
+from lifetide.operators.ordering import exact_quantiles_many
+from lifetide.sqlref import CLEAN_LINES, COMPLETE_LINES
 
 DEFAULT_COUNTRY = "United Kingdom"
 
@@ -63,9 +64,9 @@ def outlier_bounds(df: DataFrame, columns=("quantity", "price"),
     """Per column (q_low, q_high, low, up), where low = q_low - factor * width and
     up = q_high + factor * width, width = q_high - q_low. Exact quantiles."""
     out = {}
+    quantiles = exact_quantiles_many(df, list(columns), [low_p, high_p])
     for c in columns:
-        qs = exact_quantiles(df, c, [low_p, high_p])
-        q1, q99 = qs[low_p], qs[high_p]
+        q1, q99 = quantiles[c][low_p], quantiles[c][high_p]
         if q1 is None:
             out[c] = (None, None, None, None)
             continue
@@ -115,3 +116,36 @@ def cleaning_rule_counts(df: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+CLEAN_TRANSACTIONS_SQL = f"""
+SELECT *, CAST(quantity AS DOUBLE) * price AS total_price FROM ({CLEAN_LINES})"""
+
+DROP_INCOMPLETE_ROWS_SQL = f"SELECT * FROM ({COMPLETE_LINES})"
+
+DROP_CANCELLATIONS_SQL = """
+SELECT * FROM invoice_lines WHERE invoice IS NULL OR strpos(invoice, 'C') = 0"""
+
+KEEP_POSITIVE_QUANTITY_SQL = "SELECT * FROM invoice_lines WHERE quantity > 0"
+
+KEEP_POSITIVE_PRICE_SQL = """
+SELECT * FROM invoice_lines WHERE price > 0 AND lower(CAST(price AS VARCHAR)) <> 'nan'"""
+
+FILTER_COUNTRY_SQL = "SELECT * FROM invoice_lines WHERE country = 'United Kingdom'"
+
+LINE_TOTALS_SQL = "SELECT *, CAST(quantity AS DOUBLE) * price AS total_price FROM invoice_lines"
+
+CLEANING_RULE_COUNTS_SQL = """
+WITH f AS (
+  SELECT (invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
+          AND quantity IS NOT NULL AND invoice_date IS NOT NULL AND price IS NOT NULL
+          AND customer_id IS NOT NULL AND country IS NOT NULL
+          AND lower(CAST(price AS VARCHAR)) <> 'nan') AS ok1,
+         strpos(invoice, 'C') = 0 AS ok2, quantity > 0 AS ok3, price > 0 AS ok4
+  FROM invoice_lines)
+SELECT 1 AS step, 'incomplete' AS rule, count(*) FILTER (WHERE NOT ok1) AS removed FROM f
+UNION ALL SELECT 2, 'cancellation', count(*) FILTER (WHERE ok1 AND NOT ok2) FROM f
+UNION ALL SELECT 3, 'quantity', count(*) FILTER (WHERE ok1 AND ok2 AND NOT ok3) FROM f
+UNION ALL SELECT 4, 'price', count(*) FILTER (WHERE ok1 AND ok2 AND ok3 AND NOT ok4) FROM f
+UNION ALL SELECT 5, 'kept', count(*) FILTER (WHERE ok1 AND ok2 AND ok3 AND ok4) FROM f"""
+

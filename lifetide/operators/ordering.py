@@ -102,16 +102,66 @@ def _range_stats(bdf: DataFrame, cols: list[str]) -> list[_RangeStats]:
     return stats
 
 
+def order_statistics_many(df: DataFrame, specs: list[tuple[list[str], list[int]]],
+                          n: int | None = None,
+                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[dict[int, tuple]]:
+    """Order statistics of several sort keys of one table.
+
+    ``specs`` holds (cols, positions) pairs; rows with a null in ``cols`` do not
+    count. ``n`` is the row count of ``df`` (computed if not given); each key's
+    own count of non-null rows is taken from one aggregate. Keys whose rows fit
+    one range are answered together by a single window job.
+    """
+    if n is None:
+        n = df.count()
+    specs = [(list(c), sorted(set(p))) for c, p in specs]
+    if n <= rows_per_bucket:
+        return _direct_statistics(df, specs)
+    results = []
+    for cols, positions in specs:
+        sub = df.select(*cols).dropna()
+        results.append(_ranged_statistics(sub, cols, positions, sub.count(), rows_per_bucket))
+    return results
+
+
+def _direct_statistics(df: DataFrame, specs) -> list[dict[int, tuple]]:
+    """All keys of a table of at most ``rows_per_bucket`` rows, in one job."""
+    needed = sorted({c for cols, _ in specs for c in cols})
+    cond = F.lit(False)
+    ranked = df.select(*needed)
+    for i, (cols, positions) in enumerate(specs):
+        w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+        ranked = ranked.withColumn(f"_rn{i}", F.row_number().over(w) - 1)
+        valid = F.lit(True)
+        for c in cols:
+            valid = valid & F.col(c).isNotNull()
+        cond = cond | (valid & F.col(f"_rn{i}").isin(positions))
+    rows = ranked.filter(cond).collect()
+    results = []
+    for i, (cols, positions) in enumerate(specs):
+        found = {}
+        for r in rows:
+            if r[f"_rn{i}"] in positions and all(r[c] is not None for c in cols):
+                found[r[f"_rn{i}"]] = tuple(r[c] for c in cols)
+        missing = [p for p in positions if p not in found]
+        if missing:
+            raise ValueError(f"positions {missing} outside the non-null rows of {cols}")
+        results.append(found)
+    return results
+
+
 def order_statistics(df: DataFrame, cols: list[str], positions: list[int],
                      n: int | None = None,
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> dict[int, tuple]:
     """Key tuples at the given 0-based positions of ``df`` sorted by ``cols``.
 
-    Rows with a null in ``cols`` must be removed by the caller.
+    Rows with a null in ``cols`` are not counted.
     """
-    df = df.select(*cols)
-    if n is None:
-        n = df.count()
+    return order_statistics_many(df, [(cols, positions)], n, rows_per_bucket)[0]
+
+
+def _ranged_statistics(df: DataFrame, cols: list[str], positions: list[int], n: int,
+                       rows_per_bucket: int) -> dict[int, tuple]:
     wanted = sorted(set(positions))
     if any(p < 0 or p >= n for p in wanted):
         raise ValueError(f"positions {wanted} outside 0..{n - 1}")
@@ -151,6 +201,10 @@ def global_rank(df: DataFrame, cols: list[str], rank_col: str = "rank",
     repeatable result the composite key should be unique (end it with the key).
     """
     n = df.count()
+    if n <= rows_per_bucket:
+        # Small enough for one task: a plain row_number over the whole table.
+        w = Window.orderBy(*cols)
+        return df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
     bounds = sample_boundaries(df.select(*cols), cols, n, rows_per_bucket)
     bdf = df.withColumn(_BUCKET, bucket_expr(df, cols, bounds))
     stats = _range_stats(bdf, cols)
@@ -167,40 +221,60 @@ def global_rank(df: DataFrame, cols: list[str], rank_col: str = "rank",
     )
 
 
-def _numeric_values(df: DataFrame, col: str) -> DataFrame:
+def _as_value(col: str) -> Column:
+    """The column as a double with NaN turned into null (not a value)."""
     c = F.col(col).cast("double")
-    return df.select(c.alias(col)).filter(c.isNotNull() & ~F.isnan(c))
+    return F.when(~F.isnan(c), c).alias(col)
+
+
+def _interpolation_spots(p: float, n: int) -> tuple[int, int, float]:
+    h = p * (n - 1)
+    lo = math.floor(h)
+    return lo, min(math.ceil(h), n - 1), h - lo
+
+
+def exact_quantiles_many(df: DataFrame, columns: list[str], probs: list[float],
+                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+                         ) -> dict[str, dict[float, float | None]]:
+    """Per column, quantiles interpolated linearly at 0-based position p*(n-1)
+    of its sorted non-null, non-NaN values (n counted per column). An empty
+    column gives None for every p."""
+    vals = df.select(*[_as_value(c) for c in columns])
+    counts = vals.agg(F.count(F.lit(1)).alias("_all"),
+                      *[F.count(c).alias(c) for c in columns]).first()
+    specs, spots = [], {}
+    for c in columns:
+        n = counts[c]
+        if n == 0:
+            continue
+        spots[c] = {p: _interpolation_spots(p, n) for p in probs}
+        specs.append(([c], sorted({i for lo, hi, _ in spots[c].values() for i in (lo, hi)})))
+    found = order_statistics_many(vals, specs, counts["_all"], rows_per_bucket) if specs else []
+    stats = dict(zip([cols[0] for cols, _ in specs], found))
+    out = {}
+    for c in columns:
+        if c not in stats:
+            out[c] = {p: None for p in probs}
+            continue
+        out[c] = {}
+        for p, (lo, hi, frac) in spots[c].items():
+            a, b = stats[c][lo][0], stats[c][hi][0]
+            out[c][p] = a + (b - a) * frac
+    return out
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float],
                     n: int | None = None,
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> dict[float, float | None]:
-    """Quantiles interpolated linearly at 0-based position p*(n-1) of the sorted
-    non-null, non-NaN values. An empty column gives None for every p."""
-    vals = _numeric_values(df, col)
-    if n is None:
-        n = vals.count()
-    if n == 0:
-        return {p: None for p in probs}
-    spots = {}
-    for p in probs:
-        h = p * (n - 1)
-        lo = math.floor(h)
-        spots[p] = (lo, min(math.ceil(h), n - 1), h - lo)
-    pos = sorted({i for lo, hi, _ in spots.values() for i in (lo, hi)})
-    stat = order_statistics(vals, [col], pos, n=n, rows_per_bucket=rows_per_bucket)
-    out = {}
-    for p, (lo, hi, frac) in spots.items():
-        a, b = stat[lo][0], stat[hi][0]
-        out[p] = a + (b - a) * frac
-    return out
+    """Quantiles of one column; see exact_quantiles_many."""
+    return exact_quantiles_many(df, [col], probs, rows_per_bucket)[col]
 
 
 @dataclass
 class QuantileBins:
-    """Edges of ``q`` equal-count bins of a column.
+    """Edges of ``q`` equal-count bins of a sort key.
 
-    ``edges`` are interpolated at j*(n-1)/q; ``cuts`` are the sorted values at
+    ``edges`` are interpolated at j*(n-1)/q; ``cuts`` are the sorted keys at
     floor(j*(n-1)/q) for the inner edges. No value lies strictly between a cut
     and its edge, so comparing with the cut bins exactly like the edge does.
     """
@@ -225,30 +299,37 @@ class QuantileBins:
         return expr.cast("int")
 
 
-def quantile_bins(df: DataFrame, cols: list[str] | str, q: int, n: int | None = None,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> QuantileBins:
-    """Edges and cut points of ``q`` quantile bins over ``cols``.
+def quantile_bins_many(df: DataFrame, keys: list[list[str] | str], q: int,
+                       n: int | None = None,
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[QuantileBins]:
+    """Bins of ``q`` quantiles for several sort keys of a table without nulls.
 
     With one column the edges are the interpolated quantiles of its values; with
     a composite key (a value then a unique id) the bins are those of the rank,
-    i.e. max(1, ceil(q(k-1)/(n-1))) for rank k, and ``edges`` are the positions.
+    max(1, ceil(q(k-1)/(n-1))) for rank k, and ``edges`` are the positions.
     """
-    cols = [cols] if isinstance(cols, str) else list(cols)
+    keys = [[k] if isinstance(k, str) else list(k) for k in keys]
     if n is None:
         n = df.count()
     if n == 0:
-        return QuantileBins(cols, q, 0, [None] * (q + 1), [])
+        return [QuantileBins(k, q, 0, [None] * (q + 1), []) for k in keys]
     lows = [(j * (n - 1)) // q for j in range(q + 1)]
     highs = [lo + (1 if (j * (n - 1)) % q else 0) for j, lo in enumerate(lows)]
-    stat = order_statistics(df, cols, sorted(set(lows + highs)), n=n,
-                            rows_per_bucket=rows_per_bucket)
-    if len(cols) == 1:
-        edges = []
-        for j in range(q + 1):
-            a, b = stat[lows[j]][0], stat[highs[j]][0]
-            frac = ((j * (n - 1)) % q) / q
-            edges.append(a + (b - a) * frac)
-    else:
-        edges = [j * (n - 1) / q for j in range(q + 1)]
-    cuts = [stat[lows[j]] for j in range(1, q)]
-    return QuantileBins(cols, q, n, edges, cuts)
+    positions = sorted(set(lows + highs))
+    found = order_statistics_many(df, [(k, positions) for k in keys], n, rows_per_bucket)
+    out = []
+    for cols, stat in zip(keys, found):
+        if len(cols) == 1:
+            edges = []
+            for j in range(q + 1):
+                a, b = stat[lows[j]][0], stat[highs[j]][0]
+                edges.append(a + (b - a) * (((j * (n - 1)) % q) / q))
+        else:
+            edges = [j * (n - 1) / q for j in range(q + 1)]
+        out.append(QuantileBins(cols, q, n, edges, [stat[lows[j]] for j in range(1, q)]))
+    return out
+
+
+def quantile_bins(df: DataFrame, cols: list[str] | str, q: int, n: int | None = None,
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> QuantileBins:
+    return quantile_bins_many(df, [cols], q, n, rows_per_bucket)[0]

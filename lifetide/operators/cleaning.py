@@ -149,3 +149,16 @@ UNION ALL SELECT 3, 'quantity', count(*) FILTER (WHERE ok1 AND ok2 AND NOT ok3)
 UNION ALL SELECT 4, 'price', count(*) FILTER (WHERE ok1 AND ok2 AND ok3 AND NOT ok4) FROM f
 UNION ALL SELECT 5, 'kept', count(*) FILTER (WHERE ok1 AND ok2 AND ok3 AND ok4) FROM f"""
 
+
+EXACT_QUANTILES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({p} AS DOUBLE) AS p, quantile_cont({c}, {p}) AS value FROM ({CLEAN_LINES})"
+    for c in ("quantity", "price") for p in (0.01, 0.25, 0.5, 0.75, 0.99)
+)
+
+OUTLIER_BOUNDS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, q01, q99, q01 - 1.5 * (q99 - q01) AS low,
+       q99 + 1.5 * (q99 - q01) AS up
+FROM (SELECT quantile_cont({c}, 0.01) AS q01, quantile_cont({c}, 0.99) AS q99
+      FROM ({CLEAN_LINES}) WHERE country = 'United Kingdom')"""
+    for c in ("quantity", "price")
+)

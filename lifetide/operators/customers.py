@@ -28,9 +28,10 @@ def _line_money(total: str | None) -> F.Column:
     return value.cast(MONEY)
 
 
-def per_invoice(lines: DataFrame, total: str | None = None) -> DataFrame:
-    """One row per (customer_id, invoice): first and last time, spend, lines."""
-    return lines.groupBy("customer_id", "invoice").agg(
+def per_invoice(lines: DataFrame, total: str | None = None,
+                keys=("customer_id",)) -> DataFrame:
+    """One row per (keys, invoice): first and last time and spend."""
+    return lines.groupBy(*keys, "invoice").agg(
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
         F.sum(_line_money(total)).alias("spend"),
@@ -55,20 +56,20 @@ def rfm_metrics(clean: DataFrame, analysis_date: dt.datetime = DEFAULT_ANALYSIS_
 
 
 def lifetime_summary(capped: DataFrame, analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE,
-                     min_frequency: int = 2) -> DataFrame:
+                     min_frequency: int = 2, keys=("customer_id",)) -> DataFrame:
     """Per repeat customer: recency = whole days first to last invoice / 7,
     T = whole days first invoice to the analysis date / 7, frequency = distinct
     invoices and monetary = spend per invoice. ``capped`` holds capped lines."""
     by_customer = per_invoice(
-        capped.withColumn("total_price", F.col("quantity") * F.col("price")), "total_price"
-    ).groupBy("customer_id").agg(
+        capped.withColumn("total_price", F.col("quantity") * F.col("price")), "total_price", keys
+    ).groupBy(*keys).agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("spend").alias("spend"),
     )
     return by_customer.filter(F.col("frequency") >= min_frequency).select(
-        "customer_id",
+        *keys,
         (elapsed_days(F.col("first_date"), F.col("last_date")) / 7.0).alias("recency"),
         (elapsed_days(F.col("first_date"), ts_literal(analysis_date)) / 7.0).alias("T"),
         F.col("frequency").cast("bigint"),

@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lifetide.functions.timecalc import DEFAULT_ANALYSIS_DATE
-from lifetide.operators import cleaning, profiling, reports
+from lifetide.functions import models
+from lifetide.operators import cleaning, fitting, profiling, reports
 from lifetide.operators.cleaning import DEFAULT_COUNTRY
 from lifetide.operators.customers import rfm_metrics as _rfm_metrics
-from lifetide.plans import rfm
+from lifetide.plans import clv, rfm
 from lifetide.runtime import keep, new_run_dir
-from lifetide.sources.tables import invoice_lines
+from lifetide.sources.tables import invoice_lines, model_params
 
 DEFAULT_PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
 
@@ -182,3 +183,112 @@ def segment_share(spark, folder):
 
 def segment_members(spark, folder, segment: str = "loyal_customers"):
     return rfm.segment_members(rfm_segments(spark, folder), segment)
+
+
+# -- lifetime value ------------------------------------------------------------------
+
+def lifetime_summary(spark, folder, country: str = DEFAULT_COUNTRY,
+                     analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    return clv.country_summary_table(_lines(spark, folder), country, analysis_date)
+
+
+def _valid_summary(spark, folder, country=DEFAULT_COUNTRY, analysis_date=DEFAULT_ANALYSIS_DATE):
+    return keep(clv.valid_for_models(lifetime_summary(spark, folder, country, analysis_date)))
+
+
+def bgnbd_fit(spark, folder, country: str = DEFAULT_COUNTRY):
+    params, n = fitting.bgnbd_fit(_valid_summary(spark, folder, country))
+    return spark.createDataFrame(
+        [(params.r, params.alpha, params.a, params.b, n)],
+        "r double, alpha double, a double, b double, n_customers bigint",
+    )
+
+
+def gamma_gamma_fit(spark, folder, country: str = DEFAULT_COUNTRY):
+    params, n = fitting.gamma_gamma_fit(_valid_summary(spark, folder, country))
+    return spark.createDataFrame(
+        [(params.p, params.q, params.v, n)], "p double, q double, v double, n_customers bigint"
+    )
+
+
+def clv_forecast(spark, folder, months: int = 6, country: str = DEFAULT_COUNTRY):
+    return clv.clv_forecast(_lines(spark, folder), months, country)
+
+
+def clv_forecast_expected(spark, folder, months: int = 6, country: str = DEFAULT_COUNTRY):
+    return clv.clv_forecast(_lines(spark, folder), months, country, expected=True)
+
+
+def clv_forecast_tiers(spark, folder, months: int = 6, country: str = DEFAULT_COUNTRY):
+    return clv.clv_forecast(_lines(spark, folder), months, country, tiers=True)
+
+
+def clv_horizon_comparison(spark, folder, month1: int = 1, month2: int = 12):
+    return clv.horizon_comparison(_lines(spark, folder), month1, month2)
+
+
+def top_customers(spark, folder, k: int = 10):
+    return clv.top_customers(clv_forecast(spark, folder), k)
+
+
+def clv_tier_profile(spark, folder):
+    return clv.tier_profile(clv_forecast_tiers(spark, folder))
+
+
+def attach_clv(spark, folder, months: int = 6):
+    return clv.attach_clv(_lines(spark, folder), months)
+
+
+def model_input_validation(spark, folder):
+    return clv.input_validation(lifetime_summary(spark, folder))
+
+
+def _stored(spark, folder, param_set, needed):
+    return clv.load_params(model_params(spark, folder), param_set, needed)
+
+
+def expected_purchases(spark, folder, param_set: str = "baseline"):
+    bg = clv.bg_of(_stored(spark, folder, param_set, ["r", "alpha", "a", "b"]))
+    return _valid_summary(spark, folder).select(
+        "customer_id",
+        models.expected_purchases(bg, 1).alias("e_1_week"),
+        models.expected_purchases(bg, 4).alias("e_4_weeks"),
+    )
+
+
+def expected_average_profit(spark, folder, param_set: str = "baseline"):
+    gg = clv.gg_of(_stored(spark, folder, param_set, ["p", "q", "v"]))
+    return _valid_summary(spark, folder).select(
+        "customer_id", models.expected_average_profit(gg).alias("expected_average_profit")
+    )
+
+
+def probability_alive(spark, folder, param_set: str = "baseline"):
+    bg = clv.bg_of(_stored(spark, folder, param_set, ["r", "alpha", "a", "b"]))
+    return _valid_summary(spark, folder).select(
+        "customer_id", models.probability_alive(bg).alias("p_alive")
+    )
+
+
+def discounted_clv(spark, folder, param_set: str = "baseline", months: int = 6):
+    row = _stored(spark, folder, param_set, clv.PARAM_COLUMNS)
+    return _valid_summary(spark, folder).select(
+        "customer_id",
+        models.discounted_clv(clv.bg_of(row), clv.gg_of(row), months).alias("clv"),
+    )
+
+
+def min_max_scale(spark, folder, param_set: str = "baseline", months: int = 6):
+    return clv.min_max_scale(keep(discounted_clv(spark, folder, param_set, months)))
+
+
+def clv_scores_fixed_params(spark, folder, months: int = 6):
+    return clv.scores_for_all_sets(
+        _valid_summary(spark, folder), model_params(spark, folder), months
+    )
+
+
+def clv_holdout_evaluation(spark, folder, cutoff: dt.datetime = dt.datetime(2011, 6, 11),
+                           end: dt.datetime = DEFAULT_ANALYSIS_DATE,
+                           country: str = DEFAULT_COUNTRY):
+    return clv.holdout_evaluation(_lines(spark, folder), cutoff, end, country)

@@ -17,7 +17,7 @@ from lifetide.functions import models
 from lifetide.operators import cleaning, fitting, profiling, reports
 from lifetide.operators.cleaning import DEFAULT_COUNTRY
 from lifetide.operators.customers import rfm_metrics as _rfm_metrics
-from lifetide.plans import clv, rfm
+from lifetide.plans import clv, rfm, snapshots
 from lifetide.runtime import keep, new_run_dir
 from lifetide.sources.tables import invoice_lines, model_params
 
@@ -292,3 +292,24 @@ def clv_holdout_evaluation(spark, folder, cutoff: dt.datetime = dt.datetime(2011
                            end: dt.datetime = DEFAULT_ANALYSIS_DATE,
                            country: str = DEFAULT_COUNTRY):
     return clv.holdout_evaluation(_lines(spark, folder), cutoff, end, country)
+
+
+# -- RFM by country and over time -------------------------------------------------------
+
+def rfm_segments_by_country(spark, folder, analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    return snapshots.segments_by_country(_lines(spark, folder), analysis_date)
+
+
+def segment_counts_by_month(spark, folder):
+    return snapshots.segment_counts_by_month(_lines(spark, folder))
+
+
+def segment_migration(spark, folder, d1: dt.datetime = dt.datetime(2011, 6, 11),
+                      d2: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    return snapshots.segment_migration(_lines(spark, folder), d1, d2)
+
+
+def segment_history_merge(spark, folder, out: str | None = None):
+    """Merges the monthly snapshots into a history table kept under ``out``."""
+    path = out or new_run_dir(spark, "segment_history")
+    return snapshots.build_segment_history(_lines(spark, folder), path)

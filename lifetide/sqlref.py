@@ -74,3 +74,47 @@ s AS (
 c AS (SELECT *, r_score::VARCHAR || f_score::VARCHAR AS code FROM s)
 SELECT {cols}{SEGMENT_CASE} AS segment FROM c
 """
+
+
+def grouped_segments_sql(metrics_sql: str, group: str) -> str:
+    """rfm_segments within each value of ``group`` over a metrics query with
+    columns (group, customer_id, recency, frequency, monetary); groups with
+    fewer than two customers or repeated recency edges are left out."""
+    return f"""
+WITH m AS ({metrics_sql}),
+e AS (SELECT {group}, quantile_cont(recency, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS re,
+             count(*) AS n FROM m GROUP BY {group}),
+ok AS (SELECT * FROM e WHERE n >= 2 AND re[1] < re[2] AND re[2] < re[3] AND re[3] < re[4]
+         AND re[4] < re[5] AND re[5] < re[6]),
+k AS (SELECT m.*, row_number() OVER (PARTITION BY {group} ORDER BY frequency, customer_id) AS k
+      FROM m),
+s AS (
+  SELECT k.*,
+    CAST(5 - (recency > re[2])::INT - (recency > re[3])::INT - (recency > re[4])::INT
+         - (recency > re[5])::INT AS INT) AS r_score,
+    CAST(greatest(1, (5 * (k - 1) + n - 2) // (n - 1)) AS INT) AS f_score
+  FROM k JOIN ok USING ({group})
+),
+c AS (SELECT *, r_score::VARCHAR || f_score::VARCHAR AS code FROM s)
+SELECT {group}, customer_id, recency, frequency, monetary, {SEGMENT_CASE} AS segment FROM c
+"""
+
+
+def snapshot_metrics_sql(dates: list[str]) -> str:
+    """Per snapshot date: RFM metrics of the clean lines dated before it."""
+    values = ", ".join(f"TIMESTAMP '{d}'" for d in dates)
+    return f"""
+SELECT d.snapshot, customer_id,
+       CAST(floor(date_diff('microsecond', max(invoice_date), d.snapshot) / 86400000000) AS BIGINT)
+         AS recency,
+       count(DISTINCT invoice) AS frequency, sum(quantity * price) AS monetary
+FROM ({CLEAN_LINES}) c JOIN (SELECT unnest([{values}]) AS snapshot) d ON c.invoice_date < d.snapshot
+GROUP BY d.snapshot, customer_id HAVING sum(quantity * price) > 0"""
+
+
+def month_start_literals(first=(2010, 2), last=(2011, 12)) -> list[str]:
+    out, (y, m) = [], first
+    while (y, m) <= last:
+        out.append(f"{y:04d}-{m:02d}-01 00:00:00")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out

@@ -17,9 +17,12 @@ from lifetide.functions import models
 from lifetide.operators import cleaning, fitting, profiling, reports
 from lifetide.operators.cleaning import DEFAULT_COUNTRY
 from lifetide.operators.customers import rfm_metrics as _rfm_metrics
+from lifetide.operators import feed as feed_ops
 from lifetide.plans import clv, rfm, snapshots
+from lifetide.plans import feed as feed_tables
+from lifetide.streaming import feed as feed_stream
 from lifetide.runtime import keep, new_run_dir
-from lifetide.sources.tables import invoice_lines, model_params
+from lifetide.sources.tables import invoice_lines, line_feed, model_params
 
 DEFAULT_PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
 
@@ -313,3 +316,62 @@ def segment_history_merge(spark, folder, out: str | None = None):
     """Merges the monthly snapshots into a history table kept under ``out``."""
     path = out or new_run_dir(spark, "segment_history")
     return snapshots.build_segment_history(_lines(spark, folder), path)
+
+
+# -- change feed ------------------------------------------------------------------------
+
+def feed_source(folder: str) -> str:
+    """The feed's files in a data folder, as a pattern the stream source lists."""
+    import os
+
+    return os.path.join(folder, "line_feed*.parquet")
+
+
+def _run_feed(spark, folder, name, out, derived=None):
+    root = out or new_run_dir(spark, name)
+    feed_stream.run_feed(spark, feed_source(folder), root, derived)
+    return root
+
+
+def feed_dedup_events(spark, folder, out: str | None = None):
+    """Streams the feed; the result is one row per distinct event."""
+    root = _run_feed(spark, folder, "feed_dedup_events", out)
+    events = spark.read.parquet(f"{root}/events").select(*feed_ops.EVENT_COLUMNS)
+    return feed_ops.distinct_events(events)
+
+
+def feed_upsert_lines(spark, folder, out: str | None = None):
+    """Streams the feed into the lines table; returns its current state."""
+    root = _run_feed(spark, folder, "feed_upsert_lines", out)
+    return feed_stream.current_lines(spark, root)
+
+
+def feed_stream_customer_rfm(spark, folder, out: str | None = None):
+    root = _run_feed(spark, folder, "feed_customer_rfm", out,
+                     {"customer_rfm": feed_tables.customer_totals})
+    return feed_stream.latest_derived(spark, root, "customer_rfm")
+
+
+def feed_stream_daily_revenue(spark, folder, out: str | None = None):
+    root = _run_feed(spark, folder, "feed_daily_revenue", out,
+                     {"daily_revenue": feed_tables.daily_revenue})
+    return feed_stream.latest_derived(spark, root, "daily_revenue")
+
+
+def feed_stream_segments(spark, folder, out: str | None = None):
+    root = _run_feed(spark, folder, "feed_segments", out, {"segments": feed_tables.segments})
+    return feed_stream.latest_derived(spark, root, "segments")
+
+
+def feed_late_arrivals(spark, folder, lag_days: float = 3.0):
+    return feed_ops.late_arrivals(line_feed(spark, folder), lag_days)
+
+
+def feed_invoice_totals(spark, folder):
+    return feed_ops.invoice_totals(feed_ops.current_lines(line_feed(spark, folder)))
+
+
+def rfm_segments_batch_and_feed(spark, folder, analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    current = feed_ops.as_invoice_lines(feed_ops.current_lines(line_feed(spark, folder)))
+    lines = _lines(spark, folder).select(*current.columns).unionByName(current)
+    return rfm.rfm_segments(lines, analysis_date)

@@ -5,8 +5,21 @@ the tables) that states what the query returns; the tests compare the Spark
 result with it. These are the pieces they share.
 """
 
-#: Cleaned lines: no null column, price not NaN, no upper-case C in the
-#: invoice, positive quantity and price; repeats kept.
+
+
+def clean_lines_sql(source: str = "invoice_lines") -> str:
+    """Cleaned lines of ``source``: no null column, price not NaN, no upper-case
+    C in the invoice, positive quantity and price; repeats kept."""
+    return f"""
+SELECT * FROM {source}
+WHERE invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
+  AND quantity IS NOT NULL AND invoice_date IS NOT NULL AND price IS NOT NULL
+  AND customer_id IS NOT NULL AND country IS NOT NULL AND lower(CAST(price AS VARCHAR)) <> 'nan'
+  AND strpos(invoice, 'C') = 0 AND quantity > 0 AND price > 0
+"""
+
+
+#: Cleaned invoice lines.
 CLEAN_LINES = """
 SELECT * FROM invoice_lines
 WHERE invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL

@@ -22,7 +22,8 @@ from lifetide.plans import clv, rfm, snapshots
 from lifetide.plans import feed as feed_tables
 from lifetide.streaming import feed as feed_stream
 from lifetide.runtime import keep, new_run_dir
-from lifetide.sources.tables import invoice_lines, line_feed, model_params
+from lifetide.sources import workbook
+from lifetide.sources.tables import invoice_lines, line_feed, model_params, sheet_rows
 
 DEFAULT_PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
 
@@ -375,3 +376,32 @@ def rfm_segments_batch_and_feed(spark, folder, analysis_date: dt.datetime = DEFA
     current = feed_ops.as_invoice_lines(feed_ops.current_lines(line_feed(spark, folder)))
     lines = _lines(spark, folder).select(*current.columns).unionByName(current)
     return rfm.rfm_segments(lines, analysis_date)
+
+
+# -- workbook ingest ----------------------------------------------------------------------
+
+def workbook_ingest(spark, folder, out: str | None = None):
+    """Types the workbook rows into the lines table under ``out`` (resumable)."""
+    root = out or new_run_dir(spark, "workbook_ingest")
+    workbook.ingest(sheet_rows(spark, folder), root)
+    return workbook.committed(spark, root, "lines")
+
+
+def workbook_ingest_rejects(spark, folder, out: str | None = None):
+    root = out or new_run_dir(spark, "workbook_ingest")
+    workbook.ingest(sheet_rows(spark, folder), root)
+    return workbook.committed(spark, root, "rejects")
+
+
+def scored_lines_ingest_to_rfm(spark, folder, out: str | None = None,
+                               analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    """Batch entry point: ingest workbook rows (skipping committed files), then
+    write and return the RFM segments of all committed typed lines."""
+    import os
+
+    root = out or new_run_dir(spark, "scored_lines")
+    workbook.ingest(sheet_rows(spark, folder), root)
+    lines = workbook.committed(spark, root, "lines").select(*cleaning.LINE_COLUMNS)
+    segments_path = os.path.join(root, "segments")
+    rfm.rfm_segments(lines, analysis_date).write.mode("overwrite").parquet(segments_path)
+    return spark.read.parquet(segments_path)

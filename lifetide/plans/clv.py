@@ -47,6 +47,37 @@ def country_summary_table(lines: DataFrame, country: str = DEFAULT_COUNTRY,
     return lifetime_summary(capped, analysis_date)
 
 
+def summaries_by_country(lines: DataFrame,
+                         analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE) -> DataFrame:
+    """lifetime_summary of every country at once, each country's lines capped at
+    its own outlier bounds. The bounds are exact interpolated percentiles per
+    country (Spark's ``percentile``, whose state is one count per distinct
+    quantity or price value), broadcast back as one row per country."""
+    clean = keep(clean_lines(lines))
+    bounds = clean.groupBy("country").agg(
+        F.percentile(F.col("quantity").cast("double"), [0.01, 0.99]).alias("qb"),
+        F.percentile("price", [0.01, 0.99]).alias("pb"),
+    )
+    width_q = F.col("qb")[1] - F.col("qb")[0]
+    width_p = F.col("pb")[1] - F.col("pb")[0]
+    bounds = bounds.select(
+        "country",
+        (F.col("qb")[0] - 1.5 * width_q).alias("q_low"), (F.col("qb")[1] + 1.5 * width_q).alias("q_up"),
+        (F.col("pb")[0] - 1.5 * width_p).alias("p_low"), (F.col("pb")[1] + 1.5 * width_p).alias("p_up"),
+    )
+
+    def clamp(c, lo, up):
+        v = F.col(c).cast("double")
+        return F.when(v < F.col(lo), F.col(lo)).when(v > F.col(up), F.col(up)).otherwise(v)
+
+    capped = clean.join(F.broadcast(bounds), "country").select(
+        "country", "customer_id", "invoice", "invoice_date",
+        clamp("quantity", "q_low", "q_up").alias("quantity"),
+        clamp("price", "p_low", "p_up").alias("price"),
+    )
+    return lifetime_summary(capped, analysis_date, keys=("country", "customer_id"))
+
+
 def valid_for_models(summary: DataFrame) -> DataFrame:
     """Rows the lifetime models accept: recency within the customer's age."""
     return summary.filter(F.col("recency") <= F.col("T"))

@@ -11,18 +11,21 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lifetide.functions.timecalc import DEFAULT_ANALYSIS_DATE
 from lifetide.functions import models
 from lifetide.operators import cleaning, fitting, profiling, reports
 from lifetide.operators.cleaning import DEFAULT_COUNTRY
 from lifetide.operators.customers import rfm_metrics as _rfm_metrics
+from lifetide.operators import approximate
 from lifetide.operators import feed as feed_ops
+from lifetide.operators.fitting import bgnbd_fit_many
 from lifetide.plans import clv, rfm, snapshots
 from lifetide.plans import feed as feed_tables
 from lifetide.streaming import feed as feed_stream
 from lifetide.runtime import keep, new_run_dir
-from lifetide.sources import workbook
+from lifetide.sources import sinks, workbook
 from lifetide.sources.tables import invoice_lines, line_feed, model_params, sheet_rows
 
 DEFAULT_PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -405,3 +408,92 @@ def scored_lines_ingest_to_rfm(spark, folder, out: str | None = None,
     segments_path = os.path.join(root, "segments")
     rfm.rfm_segments(lines, analysis_date).write.mode("overwrite").parquet(segments_path)
     return spark.read.parquet(segments_path)
+
+
+# -- approximate reports ---------------------------------------------------------------
+
+def approx_distinct_customers_by_country(spark, folder):
+    return approximate.distinct_customers_by_country(_lines(spark, folder))
+
+
+def approx_monthly_active_customers(spark, folder):
+    return approximate.monthly_active_customers(_lines(spark, folder))
+
+
+def approx_line_quantiles(spark, folder):
+    return approximate.line_quantiles(_lines(spark, folder))
+
+
+def approx_top_products(spark, folder, k: int = 20):
+    return approximate.top_products(_lines(spark, folder), k)
+
+
+def approx_rfm_scores(spark, folder, analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    return approximate.rfm_scores(keep(rfm_metrics(spark, folder, analysis_date)))
+
+
+# -- cross reports and per-country fits ------------------------------------------------------
+
+def segment_tier_matrix(spark, folder):
+    """RFM segment (all countries) against value tier (one country's forecast)."""
+    segments = rfm_segments(spark, folder).select("customer_id", "segment")
+    tiers = clv_forecast_tiers(spark, folder).select(
+        "customer_id", F.col("segment").alias("tier"), "clv")
+    return segments.join(tiers, "customer_id").groupBy("segment", "tier").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("clv").alias("clv_sum"))
+
+
+def bgnbd_fit_by_country(spark, folder, min_customers: int = 20,
+                         analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    """One BG/NBD fit per country with enough repeat customers, all countries'
+    Newton steps sharing each Spark job."""
+    summary = keep(clv.valid_for_models(
+        clv.summaries_by_country(_lines(spark, folder), analysis_date)))
+    sizes = summary.groupBy("country").count().filter(F.col("count") >= min_customers)
+    eligible = keep(summary.join(F.broadcast(sizes.select("country")), "country"))
+    fits = bgnbd_fit_many(eligible, "country")
+    rows = [(k, n, p.r, p.alpha, p.a, p.b) for k, (p, n) in fits.items()]
+    return spark.createDataFrame(
+        rows, "country string, n_customers bigint, r double, alpha double, a double, b double")
+
+
+# -- exports -------------------------------------------------------------------------------
+
+def loyal_audience_export(spark, folder, segment: str = "loyal_customers",
+                          out: str | None = None):
+    """Members of one segment, numbered from 0 by customer id, as a CSV file."""
+    from lifetide.operators.ordering import global_rank
+
+    path = out or new_run_dir(spark, "audience")
+    members = keep(rfm.segment_members(rfm_segments(spark, folder), segment))
+    ranked = global_rank(members, ["new_customer_id"], "row_no").select(
+        (F.col("row_no") - 1).alias("row_no"), "new_customer_id")
+    return sinks.write_audience_csv(ranked, path)
+
+
+def _database(spark, url, properties):
+    if url is None:
+        url, properties = sinks.embedded_derby(new_run_dir(spark, "analytics_db"))
+    return url, properties or {}
+
+
+def clv_table_overwrite(spark, folder, table: str = "clv_prediction", url: str | None = None,
+                        properties: dict | None = None):
+    """Replaces the named table with the lifetime value forecast and reads it back."""
+    url, properties = _database(spark, url, properties)
+    forecast = clv_forecast(spark, folder)
+    sinks.jdbc_overwrite(forecast, url, table, properties)
+    return sinks.jdbc_table(spark, url, table, properties)
+
+
+def database_table_listing(spark, folder, url: str | None = None, properties: dict | None = None,
+                           listing_sql: str = sinks.DERBY_TABLE_LISTING):
+    """Writes the RFM segments to the analytics database, then runs a query
+    against it: the listing of its tables, with each table's row count."""
+    url, properties = _database(spark, url, properties)
+    sinks.jdbc_overwrite(rfm_segments(spark, folder), url, "rfm_segments", properties)
+    tables = sinks.jdbc_query(spark, url, listing_sql, properties).collect()
+    rows = [
+        (r[0], sinks.jdbc_table(spark, url, r[0], properties).count()) for r in tables
+    ]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -34,6 +34,9 @@ BGNBD_PENALIZER = 0.001
 GAMMA_GAMMA_PENALIZER = 0.01
 START = 0.1  # starting value of every log-parameter
 _STEP = 1e-4  # finite-difference step in log-parameter space
+#: Rows per partition of a fit's cached input: each Newton step runs one Python
+#: task per partition, so small inputs use few tasks and large ones many.
+ROWS_PER_FIT_PARTITION = 200_000
 _GROUP = "_model_key"
 
 
@@ -184,6 +187,13 @@ def _stencil_sums(model: _Model, data: DataFrame, points: dict, k: int) -> list:
     )
 
 
+def _sized(data: DataFrame) -> DataFrame:
+    """Cache the fit input in partitions of about ROWS_PER_FIT_PARTITION rows."""
+    rows = data.count()
+    parts = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
+    return keep(data.repartition(parts))
+
+
 def _minimise(model: _Model, data: DataFrame, max_steps: int = 200) -> dict:
     """Fit one model per value of ``_GROUP`` in ``data``; returns key -> (params, n)."""
     d = len(model.names)
@@ -271,7 +281,7 @@ def bgnbd_fit_many(summary: DataFrame, group: str | None = None, x="frequency",
     for k, sv in scales.items():
         cond = F.col(_GROUP) == F.lit(k)
         s_col = F.when(cond, F.lit(float(sv))) if s_col is None else s_col.when(cond, F.lit(float(sv)))
-    compressed = keep(
+    compressed = _sized(
         data.select(
             _GROUP,
             F.col(x).cast("double").alias("x"),
@@ -295,7 +305,7 @@ def bgnbd_fit_many(summary: DataFrame, group: str | None = None, x="frequency",
 def gamma_gamma_fit_many(summary: DataFrame, group: str | None = None, x="frequency",
                          m="monetary") -> dict:
     data = _checked(_with_group(summary, group), x, None, None, m)
-    rows = keep(data.select(
+    rows = _sized(data.select(
         _GROUP, F.col(x).cast("double").alias("x"), F.col(m).alias("m"),
         F.lit(1.0).alias("w"),
     ))

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifetide.runtime import keep
+
 #: Target rows per key range. A range that holds a wanted position is sorted in
 #: one task, so this bounds the work and memory of that task.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -115,15 +117,109 @@ def order_statistics_many(df: DataFrame, specs: list[tuple[list[str], list[int]]
     if n is None:
         n = df.count()
     specs = [(list(c), sorted(set(p))) for c, p in specs]
-    if n <= rows_per_bucket:
-        return _direct_statistics(df, specs)
-    results = []
-    for cols, positions in specs:
-        sub = df.select(*cols).dropna()
-        results.append(_ranged_statistics(sub, cols, positions, sub.count(), rows_per_bucket))
+    single = [i for i, (c, _) in enumerate(specs) if len(c) == 1]
+    multi = [i for i, (c, _) in enumerate(specs) if len(c) > 1]
+    results: list = [None] * len(specs)
+    if single:
+        found = _histogram_statistics(df, [(specs[i][0][0], specs[i][1]) for i in single],
+                                      rows_per_bucket)
+        for i, f in zip(single, found):
+            results[i] = f
+    if multi:
+        if n <= rows_per_bucket:
+            found = _direct_statistics(df, [specs[i] for i in multi])
+        else:
+            found = []
+            for i in multi:
+                cols, positions = specs[i]
+                sub = df.select(*cols).dropna()
+                found.append(_ranged_statistics(sub, cols, positions, sub.count(),
+                                                rows_per_bucket))
+        for i, f in zip(multi, found):
+            results[i] = f
     return results
 
 
+def _histogram_statistics(df: DataFrame, specs: list[tuple[str, list[int]]],
+                          rows_per_bucket: int) -> list[dict[int, tuple]]:
+    """Order statistics of single numeric columns from their value histograms.
+
+    Each column becomes (value, count) rows, combined on the map side, so a
+    value repeated in millions of rows is one row. Positions are then found
+    from cumulative counts: in one window per column when the histograms are
+    small, else by weighted range selection. Values come back as doubles.
+    """
+    parts = [F.struct(F.lit(i).alias("_s"), F.col(c).cast("double").alias("_v"))
+             for i, (c, _) in enumerate(specs)]
+    hist = keep(
+        df.select(F.explode(F.array(*parts)).alias("_e"))
+        .select("_e._s", "_e._v")
+        .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+        .groupBy("_s", "_v").agg(F.count(F.lit(1)).alias("_w"))
+    )
+    try:
+        per_spec = {r["_s"]: r["rows"] for r in
+                    hist.groupBy("_s").agg(F.count(F.lit(1)).alias("rows")).collect()}
+        results: list[dict[int, tuple]] = [{} for _ in specs]
+        small = [i for i in range(len(specs)) if per_spec.get(i, 0) <= rows_per_bucket]
+        if small:
+            w = Window.partitionBy("_s").orderBy("_v").rowsBetween(
+                Window.unboundedPreceding, Window.currentRow)
+            cum = hist.filter(F.col("_s").isin(small)).withColumn("_c", F.sum("_w").over(w))
+            cond = F.lit(False)
+            for i in small:
+                for p in specs[i][1]:
+                    cond = cond | ((F.col("_s") == i) & (F.col("_c") - F.col("_w") <= p)
+                                   & (F.col("_c") > p))
+            for r in cum.filter(cond).collect():
+                lo, hi = r["_c"] - r["_w"], r["_c"]
+                for p in specs[r["_s"]][1]:
+                    if lo <= p < hi:
+                        results[r["_s"]][p] = (r["_v"],)
+        for i in range(len(specs)):
+            if i not in small:
+                results[i] = _ranged_weighted(hist.filter(F.col("_s") == i).select("_v", "_w"),
+                                              specs[i][1], per_spec[i], rows_per_bucket)
+        for i, (c, positions) in enumerate(specs):
+            missing = [p for p in positions if p not in results[i]]
+            if missing:
+                raise ValueError(f"positions {missing} outside the values of {c}")
+        return results
+    finally:
+        hist.unpersist()
+
+
+def _ranged_weighted(hist: DataFrame, positions: list[int], rows: int,
+                     rows_per_bucket: int) -> dict[int, tuple]:
+    """Weighted selection over a (value, count) table too large for one task."""
+    bounds = sample_boundaries(hist, ["_v"], rows, rows_per_bucket)
+    bdf = hist.withColumn(_BUCKET, bucket_expr(hist, ["_v"], bounds))
+    stats = sorted(
+        bdf.groupBy(_BUCKET).agg(F.sum("_w").alias("n")).collect(), key=lambda r: r[_BUCKET])
+    spans, offset = [], 0
+    for r in stats:
+        spans.append((r[_BUCKET], offset, offset + r["n"]))
+        offset += r["n"]
+    local: dict[int, dict[int, int]] = {}
+    for p in positions:
+        b, start, _ = next(sp for sp in spans if sp[1] <= p < sp[2])
+        local.setdefault(b, {})[p - start] = p
+    w = Window.partitionBy(_BUCKET).orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cum = bdf.filter(F.col(_BUCKET).isin(list(local))).withColumn("_c", F.sum("_w").over(w))
+    cond = F.lit(False)
+    for b, idx in local.items():
+        for q in idx:
+            cond = cond | ((F.col(_BUCKET) == b) & (F.col("_c") - F.col("_w") <= q)
+                           & (F.col("_c") > q))
+    out = {}
+    for r in cum.filter(cond).collect():
+        for q, p in local[r[_BUCKET]].items():
+            if r["_c"] - r["_w"] <= q < r["_c"]:
+                out[p] = (r["_v"],)
+    return out
+
+
 def _direct_statistics(df: DataFrame, specs) -> list[dict[int, tuple]]:
     """All keys of a table of at most ``rows_per_bucket`` rows, in one job."""
     needed = sorted({c for cols, _ in specs for c in cols})

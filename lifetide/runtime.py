@@ -19,11 +19,13 @@ def keep(df: DataFrame) -> DataFrame:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The shared folder for written intermediate tables: the cluster's
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder), else a folder
+    under the session's warehouse, where Spark keeps its own managed tables."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+    if path:
+        return path
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "lifetide_work")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

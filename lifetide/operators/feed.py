@@ -18,20 +18,23 @@ CURRENT_COLUMNS = ["invoice", "line_no", *LINE_COLUMNS[1:], "last_event_id"]
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id with the earliest arrived_at of its copies."""
+    """One row per event_id: its earliest delivered copy. Copies should agree
+    apart from arrived_at; if they do not, the smallest content wins, so the
+    choice never depends on arrival order within a batch."""
     rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "arrived_at")]
     return events.groupBy("event_id").agg(
-        F.min("arrived_at").alias("arrived_at"),
-        F.min_by(F.struct(*rest), "arrived_at").alias("_e"),
-    ).select("event_id", "arrived_at", *[F.col(f"_e.{c}").alias(c) for c in rest])
+        F.min(F.struct("arrived_at", *rest)).alias("_e")
+    ).select("event_id", *[F.col(f"_e.{c}").alias(c) for c in ["arrived_at", *rest]])
 
 
 def latest_per_line(events: DataFrame) -> DataFrame:
-    """Each line's event with the highest event_id (deletes kept as tombstones)."""
-    rest = [c for c in EVENT_COLUMNS if c not in ("invoice", "line_no")]
-    return events.groupBy("invoice", "line_no").agg(
-        F.max_by(F.struct(*rest), "event_id").alias("_e")
-    ).select("invoice", "line_no", *[F.col(f"_e.{c}").alias(c) for c in rest])
+    """Each line's event with the highest event_id (deletes kept as tombstones);
+    among copies of that event the earliest arrived, then the smallest content."""
+    rest = [c for c in EVENT_COLUMNS if c not in ("invoice", "line_no", "event_id", "arrived_at")]
+    order = F.struct((-F.col("event_id")).alias("_k"), "arrived_at", *rest, "event_id")
+    cols = ["event_id", "arrived_at", *rest]
+    return events.groupBy("invoice", "line_no").agg(F.min(order).alias("_e")).select(
+        "invoice", "line_no", *[F.col(f"_e.{c}").alias(c) for c in cols])
 
 
 def current_lines(events: DataFrame) -> DataFrame:

@@ -41,18 +41,20 @@ def segments(current: DataFrame, analysis_date: dt.datetime = DEFAULT_ANALYSIS_D
 CURRENT_LINES_SQL = """
 SELECT invoice, line_no, stock_code, description, quantity, invoice_date, price, customer_id,
        country, event_id AS last_event_id
-FROM (SELECT *, row_number() OVER (PARTITION BY invoice, line_no ORDER BY event_id DESC) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY invoice, line_no ORDER BY event_id DESC,
+        arrived_at, op NULLS FIRST, stock_code NULLS FIRST, description NULLS FIRST, quantity NULLS FIRST, invoice_date NULLS FIRST, price NULLS FIRST, customer_id NULLS FIRST, country NULLS FIRST) AS rn
       FROM line_feed)
 WHERE rn = 1 AND op <> 'delete'"""
 
 FEED_DEDUP_EVENTS_SQL = """
-SELECT event_id, min(arrived_at) AS arrived_at, arg_min(op, arrived_at) AS op,
-       arg_min(invoice, arrived_at) AS invoice, arg_min(line_no, arrived_at) AS line_no,
-       arg_min(stock_code, arrived_at) AS stock_code, arg_min(description, arrived_at) AS description,
-       arg_min(quantity, arrived_at) AS quantity, arg_min(invoice_date, arrived_at) AS invoice_date,
-       arg_min(price, arrived_at) AS price, arg_min(customer_id, arrived_at) AS customer_id,
-       arg_min(country, arrived_at) AS country
-FROM line_feed GROUP BY event_id"""
+SELECT event_id, arrived_at, op, invoice, line_no, stock_code, description, quantity,
+       invoice_date, price, customer_id, country
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at,
+        op NULLS FIRST, invoice NULLS FIRST, line_no NULLS FIRST, stock_code NULLS FIRST,
+        description NULLS FIRST, quantity NULLS FIRST, invoice_date NULLS FIRST,
+        price NULLS FIRST, customer_id NULLS FIRST, country NULLS FIRST) AS rn
+      FROM line_feed)
+WHERE rn = 1"""
 
 _CLEAN_CURRENT = clean_lines_sql(f"({CURRENT_LINES_SQL})")
 

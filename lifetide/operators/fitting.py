@@ -20,7 +20,7 @@ import sys
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifetide.functions.models import BgNbdParams, GammaGammaParams
@@ -34,9 +34,6 @@ BGNBD_PENALIZER = 0.001
 GAMMA_GAMMA_PENALIZER = 0.01
 START = 0.1  # starting value of every log-parameter
 _STEP = 1e-4  # finite-difference step in log-parameter space
-#: Rows per partition of a fit's cached input: each Newton step runs one Python
-#: task per partition, so small inputs use few tasks and large ones many.
-ROWS_PER_FIT_PARTITION = 200_000
 _GROUP = "_model_key"
 
 
@@ -107,11 +104,12 @@ class _BgNbd(_Model):
     names = ("r", "alpha", "a", "b")
     penalizer = BGNBD_PENALIZER
 
-    columns = ("x", "t_x", "T", "w")
+    columns = ("x", "t_x", "T", "w", "S")
 
     def row_terms(self, params, cols):
         r, alpha, a, b = (params[:, i:i + 1] for i in range(4))
-        x, t_x, T, w = cols["x"], cols["t_x"], cols["T"], cols["w"]
+        x, w, S = cols["x"], cols["w"], cols["S"]
+        t_x, T = cols["t_x"] / S, cols["T"] / S
         u = -(r + x) * np.log(alpha + T)
         with np.errstate(divide="ignore", invalid="ignore"):
             v = np.log(a) - np.log(b + x - 1) - (r + x) * np.log(alpha + t_x)
@@ -159,7 +157,8 @@ def _stencil_sums(model: _Model, data: DataFrame, points: dict, k: int) -> list:
     """Sum of each row's log-likelihood terms at every stencil point, per model.
 
     Each task evaluates its rows with NumPy (Arrow batches) and emits one row of
-    partial sums per model; Spark adds the partials up by model key.
+    partial sums per model; the partials (at most partitions x models rows) are
+    added on the driver, so a step is a single stage with no shuffle.
     """
     names = list(model.columns)
 
@@ -178,29 +177,25 @@ def _stencil_sums(model: _Model, data: DataFrame, points: dict, k: int) -> list:
                 yield pd.DataFrame(out, columns=[_GROUP] + [f"s{j}" for j in range(k)])
 
     schema = f"{_GROUP} string, " + ", ".join(f"s{j} double" for j in range(k))
-    return (
-        data.select(_GROUP, *names)
-        .mapInPandas(partial_sums, schema)
-        .groupBy(_GROUP)
-        .agg(*[F.sum(f"s{j}").alias(f"s{j}") for j in range(k)])
-        .collect()
-    )
+    partials = data.select(_GROUP, *names).mapInPandas(partial_sums, schema).collect()
+    totals: dict = {}
+    for r in partials:
+        acc = totals.setdefault(r[_GROUP], np.zeros(k))
+        acc += np.array([r[f"s{j}"] for j in range(k)])
+    return [{_GROUP: g, **{f"s{j}": float(v[j]) for j in range(k)}} for g, v in totals.items()]
 
 
-def _sized(data: DataFrame) -> DataFrame:
-    """Cache the fit input in partitions of about ROWS_PER_FIT_PARTITION rows."""
-    rows = data.count()
-    parts = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
-    return keep(data.repartition(parts))
-
-
-def _minimise(model: _Model, data: DataFrame, max_steps: int = 200) -> dict:
-    """Fit one model per value of ``_GROUP`` in ``data``; returns key -> (params, n)."""
+def _minimise(model: _Model, data: DataFrame, max_steps: int = 200, extra=None):
+    """Fit one model per value of ``_GROUP`` in ``data``; returns
+    (key -> (params, n), key -> extra aggregate row)."""
     d = len(model.names)
-    hist_rows = data.groupBy(_GROUP, "x").agg(F.sum("w").alias("c")).collect()
+    aggs = [F.sum("w").alias("c")] + ([extra] if extra is not None else [])
+    hist_rows = data.groupBy(_GROUP, "x").agg(*aggs).collect()
     hist: dict = {}
+    extras: dict = {}
     for r in hist_rows:
         hist.setdefault(r[_GROUP], []).append((float(r["x"]), float(r["c"])))
+        extras[r[_GROUP]] = r.asDict()
     if not hist:
         raise FitError("no customers to fit")
     hists = {k: (np.array([x for x, _ in v]), np.array([c for _, c in v])) for k, v in hist.items()}
@@ -247,7 +242,7 @@ def _minimise(model: _Model, data: DataFrame, max_steps: int = 200) -> dict:
                 s.done = True
                 continue
             s.trial = s.theta + step
-    return {k: (np.exp(s.theta), int(round(sizes[k]))) for k, s in states.items()}
+    return {k: (np.exp(s.theta), int(round(sizes[k]))) for k, s in states.items()}, extras
 
 
 def _checked(summary: DataFrame, x: str, t_x: str | None, T: str | None, m: str | None) -> DataFrame:
@@ -273,28 +268,19 @@ def bgnbd_fit_many(summary: DataFrame, group: str | None = None, x="frequency",
     """BG/NBD fits per value of ``group`` (or one fit). Times are divided by the
     group's largest T before fitting and alpha is scaled back afterwards."""
     data = _checked(_with_group(summary, group), x, t_x, T, None)
-    scale = data.groupBy(_GROUP).agg(F.max(T).alias("S"))
-    scales = {r[_GROUP]: r["S"] for r in scale.collect()}
-    if not scales:
-        raise FitError("no customers to fit")
-    s_col = None
-    for k, sv in scales.items():
-        cond = F.col(_GROUP) == F.lit(k)
-        s_col = F.when(cond, F.lit(float(sv))) if s_col is None else s_col.when(cond, F.lit(float(sv)))
-    compressed = _sized(
-        data.select(
-            _GROUP,
-            F.col(x).cast("double").alias("x"),
-            (F.col(t_x) / s_col).alias("t_x"),
-            (F.col(T) / s_col).alias("T"),
-        )
-        .groupBy(_GROUP, "x", "t_x", "T")
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
-    )
+    # Customers with equal (x, t_x, T) share one weighted row; times are in
+    # whole days / 7, so this table is bounded by the span of the data.
+    grouped = data.select(
+        _GROUP, F.col(x).cast("double").alias("x"), F.col(t_x).cast("double").alias("t_x"),
+        F.col(T).cast("double").alias("T"),
+    ).groupBy(_GROUP, "x", "t_x", "T").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    # The time scale S (largest T of each model) rides along as a column.
+    compressed = keep(grouped.withColumn("S", F.max("T").over(Window.partitionBy(_GROUP))))
     try:
-        fits = _minimise(_BgNbd(), compressed)
+        fits, extra = _minimise(_BgNbd(), compressed, extra=F.max("S").alias("S"))
     finally:
         compressed.unpersist()
+    scales = {k: v["S"] for k, v in extra.items()}
     out = {}
     for k, (p, n) in fits.items():
         r, a_scaled, a, b = p
@@ -305,12 +291,12 @@ def bgnbd_fit_many(summary: DataFrame, group: str | None = None, x="frequency",
 def gamma_gamma_fit_many(summary: DataFrame, group: str | None = None, x="frequency",
                          m="monetary") -> dict:
     data = _checked(_with_group(summary, group), x, None, None, m)
-    rows = _sized(data.select(
+    rows = keep(data.select(
         _GROUP, F.col(x).cast("double").alias("x"), F.col(m).alias("m"),
         F.lit(1.0).alias("w"),
     ))
     try:
-        fits = _minimise(_GammaGamma(), rows)
+        fits, _ = _minimise(_GammaGamma(), rows)
     finally:
         rows.unpersist()
     return {k: (GammaGammaParams(*(float(v) for v in p)), n) for k, (p, n) in fits.items()}

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifetide.runtime import in_parallel
 from lifetide.operators.ordering import (
     _BUCKET,
     DEFAULT_ROWS_PER_BUCKET,
@@ -89,10 +90,12 @@ def grouped_bins(df: DataFrame, groups: list[str], key_specs: dict[str, list[str
     """Cut table: one row per group that has at least two rows and no repeated
     edges in the keys named in ``check``; columns are the group keys and, per
     key name and inner edge j, the key's cut values ``{name}_cut{j}_{col}``."""
-    stats = {
-        name: grouped_order_statistics(df, groups, cols, q, rows_per_bucket)
-        for name, cols in key_specs.items()
-    }
+    names = list(key_specs)
+    found = in_parallel(*[
+        (lambda cols=key_specs[name]: grouped_order_statistics(df, groups, cols, q, rows_per_bucket))
+        for name in names
+    ])
+    stats = dict(zip(names, found))
     group_keys = set().union(*[set(s) for s in stats.values()]) if stats else set()
     rows = []
     for g in sorted(group_keys, key=repr):

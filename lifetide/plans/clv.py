@@ -28,7 +28,7 @@ from lifetide.operators.cleaning import (
 from lifetide.operators.customers import lifetime_summary
 from lifetide.operators.fitting import bgnbd_fit, gamma_gamma_fit
 from lifetide.operators.ordering import quantile_bins
-from lifetide.runtime import keep
+from lifetide.runtime import in_parallel, keep
 
 SUMMARY_COLUMNS = ["customer_id", "recency", "T", "frequency", "monetary"]
 TIER_LABELS = ["D", "C", "B", "A"]
@@ -91,8 +91,8 @@ class FittedModels:
 
 
 def fit_models(summary: DataFrame) -> FittedModels:
-    bg, n = bgnbd_fit(summary)
-    gg, _ = gamma_gamma_fit(summary)
+    """Both fits, their Newton steps running side by side."""
+    (bg, n), (gg, _) = in_parallel(lambda: bgnbd_fit(summary), lambda: gamma_gamma_fit(summary))
     return FittedModels(bg, gg, n)
 
 

@@ -1,7 +1,9 @@
 """BG/NBD and Gamma-Gamma formulas as Spark column expressions.
 
-Scoring a customer is a projection: the fitted parameters enter as literals and
-every customer's value is computed in the JVM, next to its row.
+Scoring a customer is a projection: the fitted parameters enter as literals (or,
+when each group of customers has its own fit, as columns joined from a small
+parameter table) and every customer's value is computed in the JVM, next to
+its row.
 
 Notation: x = frequency, t_x = recency and T = customer age (weeks), m = mean
 spend per invoice.
@@ -21,7 +23,8 @@ MONTHLY_DISCOUNT = 0.01
 
 @dataclass(frozen=True)
 class BgNbdParams:
-    """Purchase (r, alpha) and dropout (a, b) parameters; time unit weeks."""
+    """Purchase (r, alpha) and dropout (a, b) parameters; time unit weeks.
+    Each field is a number or a column holding it."""
 
     r: float
     alpha: float
@@ -31,7 +34,7 @@ class BgNbdParams:
 
 @dataclass(frozen=True)
 class GammaGammaParams:
-    """Spend-per-invoice parameters p, q, v."""
+    """Spend-per-invoice parameters p, q, v (numbers or columns)."""
 
     p: float
     q: float
@@ -42,8 +45,8 @@ def _c(name) -> Column:
     return F.col(name) if isinstance(name, str) else name
 
 
-def _lit(v: float) -> Column:
-    return F.lit(float(v))
+def _lit(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(float(v))
 
 
 def _death_odds(bg: BgNbdParams, x: Column, t_x: Column, T: Column) -> Column:
@@ -92,7 +95,10 @@ def expected_purchases(bg: BgNbdParams, t: float, x="frequency", t_x="recency",
         return F.struct(nxt.alias("u"), (acc["s"] + acc["u"]).alias("s"))
 
     series = F.aggregate(F.sequence(F.lit(1), terms), init, step, lambda acc: acc["s"])
-    lead = -log_1mz if eps == 0 else -F.expm1(_lit(eps) * log_1mz) / _lit(eps)
+    if isinstance(eps, Column):
+        lead = F.when(eps == 0, -log_1mz).otherwise(-F.expm1(eps * log_1mz) / eps)
+    else:
+        lead = -log_1mz if eps == 0 else -F.expm1(_lit(eps) * log_1mz) / _lit(eps)
     one_minus_h = lead - series * F.exp(_lit(eps) * log_1mz)
     return big_c * one_minus_h / (F.lit(1.0) + _death_odds(bg, x, t_x, T))
 
@@ -104,8 +110,10 @@ def expected_average_profit(gg: GammaGammaParams, x="frequency", m="monetary") -
     value = _lit(gg.p) * (_lit(gg.v) + x * m) / denom
     return F.when(
         denom <= 0,
-        F.raise_error(F.lit(f"p*x + q <= 1: the spend model (p={gg.p}, q={gg.q}) "
-                            "has no finite mean for this customer")),
+        F.raise_error(F.concat(
+            F.lit("p*x + q <= 1: the spend model (p="), _lit(gg.p).cast("string"),
+            F.lit(", q="), _lit(gg.q).cast("string"),
+            F.lit(") has no finite mean for this customer"))),
     ).otherwise(value)
 
 

@@ -26,7 +26,13 @@ from lifetide.operators.cleaning import (
     outlier_bounds,
 )
 from lifetide.operators.customers import lifetime_summary
-from lifetide.operators.fitting import bgnbd_fit, gamma_gamma_fit
+from lifetide.operators.fitting import (
+    bgnbd_fit,
+    bgnbd_fit_many,
+    gamma_gamma_fit,
+    gamma_gamma_fit_many,
+)
+from lifetide.operators.grouped import grouped_order_statistics
 from lifetide.operators.ordering import quantile_bins
 from lifetide.runtime import in_parallel, keep
 
@@ -146,6 +152,96 @@ def clv_forecast(lines: DataFrame, months: int = 6, country: str = DEFAULT_COUNT
     return scaled.orderBy(F.desc("clv"), "customer_id")
 
 
+# -- one model per country ---------------------------------------------------------
+
+COUNTRY_PARAMS_SCHEMA = ("country string, n_customers bigint, r double, alpha double, "
+                         "a double, b double, p double, q double, v double")
+
+
+def fit_models_by_country(summary: DataFrame, min_customers: int = 20) -> DataFrame:
+    """BG/NBD and Gamma-Gamma parameters of every country with at least
+    ``min_customers`` repeat customers, one row per country.
+
+    All countries share each Newton step's Spark job. A country whose spend
+    model has no finite mean for its least frequent customer (p x + q <= 1) is
+    left out. The table has one row per country, so it is small by construction.
+    """
+    sizes = summary.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n"), F.min("frequency").alias("min_x"),
+    ).filter(F.col("n") >= min_customers)
+    eligible = keep(summary.join(F.broadcast(sizes.select("country")), "country"))
+    try:
+        bg_fits, gg_fits = in_parallel(lambda: bgnbd_fit_many(eligible, "country"),
+                                       lambda: gamma_gamma_fit_many(eligible, "country"))
+    finally:
+        eligible.unpersist()
+    min_x = {r["country"]: r["min_x"] for r in sizes.collect()}
+    rows = []
+    for country in sorted(set(bg_fits) & set(gg_fits)):
+        (bg, n), (gg, _) = bg_fits[country], gg_fits[country]
+        if gg.p * min_x[country] + gg.q <= 1:
+            continue
+        rows.append((country, n, bg.r, bg.alpha, bg.a, bg.b, gg.p, gg.q, gg.v))
+    return summary.sparkSession.createDataFrame(rows, COUNTRY_PARAMS_SCHEMA)
+
+
+def grouped_min_max_scale(df: DataFrame, group: str, col: str = "clv",
+                          out: str = "scaled_clv") -> DataFrame:
+    """min_max_scale within each group; the per-group range is a partial
+    aggregate broadcast back as one row per group."""
+    ranges = df.groupBy(group).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+    scaled = F.when(F.col("_hi") == F.col("_lo"), F.lit(0.0)).otherwise(
+        F.lit(100.0) * (F.col(col) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
+    return df.join(F.broadcast(ranges), group).withColumn(out, scaled).drop("_lo", "_hi")
+
+
+def grouped_value_tiers(df: DataFrame, group: str, col: str = "scaled_clv",
+                        out: str = "segment") -> DataFrame:
+    """value_tiers within each group: interpolated quartile edges per group,
+    a value equal to an edge taking the lower tier. A group with fewer than
+    two rows or repeated edges gets null tiers."""
+    stats = grouped_order_statistics(df.filter(F.col(col).isNotNull()), [group], [col], 4)
+    rows = []
+    for (g,), (n, found) in stats.items():
+        if n < 2:
+            continue
+        edges = []
+        for j in range(5):
+            lo, frac = (j * (n - 1)) // 4, ((j * (n - 1)) % 4) / 4
+            a = found[lo][0]
+            b = found[lo + 1][0] if frac else a
+            edges.append(a + (b - a) * frac)
+        if any(edges[j] == edges[j + 1] for j in range(4)):
+            continue
+        rows.append((g, *edges[1:4]))
+    types = dict(df.dtypes)
+    cuts = df.sparkSession.createDataFrame(
+        rows, f"{group} {types[group]}, _cut1 double, _cut2 double, _cut3 double")
+    tier = F.lit(1)
+    for j in (1, 2, 3):
+        tier = tier + F.when(F.col(col) > F.col(f"_cut{j}"), 1).otherwise(0)
+    label = F.element_at(F.array(*[F.lit(t) for t in TIER_LABELS]), tier)
+    return df.join(F.broadcast(cuts), group, "left").withColumn(out, label).drop(
+        "_cut1", "_cut2", "_cut3")
+
+
+def clv_forecast_by_country(lines: DataFrame, months: int = 6, min_customers: int = 20,
+                            analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE) -> DataFrame:
+    """Lifetime value of the repeat customers of every country large enough to
+    fit, each country with its own capping, model fits, 0-100 scale and A-D
+    tiers, so every market is valued against itself."""
+    if months < 1:
+        raise ValueError("months must be at least 1")
+    summary = keep(valid_for_models(summaries_by_country(lines, analysis_date)))
+    params = fit_models_by_country(summary, min_customers)
+    bg = BgNbdParams(F.col("r"), F.col("alpha"), F.col("a"), F.col("b"))
+    gg = GammaGammaParams(F.col("p"), F.col("q"), F.col("v"))
+    scored = keep(summary.join(F.broadcast(params), "country").select(
+        "country", *SUMMARY_COLUMNS, models.discounted_clv(bg, gg, months).alias("clv")))
+    tiered = grouped_value_tiers(keep(grouped_min_max_scale(scored, "country")), "country")
+    return tiered.orderBy("country", F.desc("clv"), "customer_id")
+
+
 def top_customers(forecast: DataFrame, k: int = 10) -> DataFrame:
     return forecast.orderBy(F.desc("clv"), "customer_id").limit(k).select(
         "customer_id", "clv", "scaled_clv"

@@ -230,6 +230,11 @@ def clv_forecast_tiers(spark, folder, months: int = 6, country: str = DEFAULT_CO
     return clv.clv_forecast(_lines(spark, folder), months, country, tiers=True)
 
 
+def clv_forecast_by_country(spark, folder, months: int = 6, min_customers: int = 20):
+    """Per-country lifetime value: each country's own fits, scale and tiers."""
+    return clv.clv_forecast_by_country(_lines(spark, folder), months, min_customers)
+
+
 def clv_horizon_comparison(spark, folder, month1: int = 1, month2: int = 12):
     return clv.horizon_comparison(_lines(spark, folder), month1, month2)
 
@@ -316,6 +321,10 @@ def segment_migration(spark, folder, d1: dt.datetime = dt.datetime(2011, 6, 11),
     return snapshots.segment_migration(_lines(spark, folder), d1, d2)
 
 
+def segment_transition_rates(spark, folder):
+    return snapshots.segment_transition_rates(_lines(spark, folder))
+
+
 def segment_history_merge(spark, folder, out: str | None = None):
     """Merges the monthly snapshots into a history table kept under ``out``."""
     path = out or new_run_dir(spark, "segment_history")

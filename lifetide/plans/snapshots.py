@@ -144,6 +144,29 @@ def segment_migration(lines: DataFrame, d1: dt.datetime = dt.datetime(2011, 6, 1
         "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def segment_transition_rates(lines: DataFrame, first: dt.date = DEFAULT_FIRST_MONTH,
+                             last: dt.date = DEFAULT_LAST_MONTH) -> DataFrame:
+    """Month-over-month segment transition matrix, pooled over all months.
+
+    Each customer scored at one month start and at the next gives one
+    transition (from_segment, to_segment); ``rate`` is the share of the
+    transitions out of ``from_segment`` that land in ``to_segment`` (staying
+    included). A window over one customer's snapshots (at most one per month)
+    pairs consecutive months; the matrix is a partial aggregate.
+    """
+    snaps = snapshot_segments(lines, month_starts(first, last))
+    by_customer = Window.partitionBy("customer_id").orderBy("snapshot")
+    pairs = snaps.select(
+        "snapshot", F.col("segment").alias("from_segment"),
+        F.lead("snapshot").over(by_customer).alias("next_snapshot"),
+        F.lead("segment").over(by_customer).alias("to_segment"),
+    ).filter(F.col("next_snapshot") == F.add_months("snapshot", 1))
+    counts = pairs.groupBy("from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("transitions"))
+    out_of = Window.partitionBy("from_segment")
+    return counts.withColumn("rate", F.col("transitions") / F.sum("transitions").over(out_of))
+
+
 # -- segment history ----------------------------------------------------------------
 
 HISTORY_SCHEMA = "customer_id bigint, segment string, valid_from date, valid_to date"
@@ -270,6 +293,17 @@ b AS (SELECT customer_id, segment AS to_segment FROM s WHERE snapshot = TIMESTAM
 SELECT from_segment, to_segment, count(*) AS customers
 FROM a FULL OUTER JOIN b USING (customer_id) GROUP BY ALL"""
 
+SEGMENT_TRANSITION_RATES_SQL = f"""
+WITH s AS ({_MONTHLY_SNAPSHOTS_SQL}),
+p AS (SELECT snapshot, segment AS from_segment,
+             lead(snapshot) OVER w AS next_snapshot, lead(segment) OVER w AS to_segment
+      FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot)),
+c AS (SELECT from_segment, to_segment, count(*) AS transitions FROM p
+      WHERE next_snapshot = snapshot + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT from_segment, to_segment, transitions,
+       transitions / sum(transitions) OVER (PARTITION BY from_segment) AS rate
+FROM c"""
+
 SEGMENT_HISTORY_MERGE_SQL = f"""
 WITH s AS (SELECT CAST(snapshot AS DATE) AS month, customer_id, segment
            FROM ({_MONTHLY_SNAPSHOTS_SQL})),

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lifetide.functions import models
 from lifetide.functions.models import BgNbdParams, GammaGammaParams
@@ -118,3 +119,47 @@ def test_empty_input_fails(spark):
     empty = spark.createDataFrame([], "customer_id long, recency double, T double, frequency long, monetary double")
     with pytest.raises(ValueError):
         bgnbd_fit(empty)
+
+
+def test_parameters_as_columns_give_the_literal_values(spark):
+    rows = [(2, 30.43, 38.86, 22.35), (1, 0.0, 12.0, 5.0), (7, 50.0, 51.0, 80.0)]
+    df = spark.createDataFrame(rows, "frequency long, recency double, T double, monetary double")
+    params = df.select(
+        "*", F.lit(BG.r).alias("r"), F.lit(BG.alpha).alias("alpha"), F.lit(BG.a).alias("a"),
+        F.lit(BG.b).alias("b"), F.lit(GG.p).alias("p"), F.lit(GG.q).alias("q"),
+        F.lit(GG.v).alias("v"), F.lit(1.0).alias("one"),
+    )
+    bg_col = BgNbdParams(F.col("r"), F.col("alpha"), F.col("a"), F.col("b"))
+    gg_col = GammaGammaParams(F.col("p"), F.col("q"), F.col("v"))
+    at_one = BgNbdParams(0.9, 11.0, 1.0, 2.0)
+    at_one_col = BgNbdParams(F.lit(0.9), F.lit(11.0), F.col("one"), F.lit(2.0))
+    got = params.select(
+        models.discounted_clv(bg_col, gg_col, 6).alias("c1"),
+        models.discounted_clv(BG, GG, 6).alias("c2"),
+        models.probability_alive(bg_col).alias("p1"), models.probability_alive(BG).alias("p2"),
+        models.expected_purchases(at_one_col, 5.0).alias("e1"),
+        models.expected_purchases(at_one, 5.0).alias("e2"),
+    ).collect()
+    for r in got:
+        assert r["c1"] == pytest.approx(r["c2"], rel=1e-12)
+        assert r["p1"] == pytest.approx(r["p2"], rel=1e-12)
+        assert r["e1"] == pytest.approx(r["e2"], rel=1e-12)
+
+
+def test_forecast_by_country_matches_the_one_country_forecast(spark):
+    lines = invoice_lines(spark, os.path.join(data_root(), "sf0.01"))
+    # A low threshold brings several countries into the same fitting jobs.
+    by_country = clv.keep(clv.clv_forecast_by_country(lines, min_customers=5))
+    got = {r["customer_id"]: r for r in
+           by_country.filter(F.col("country") == clv.DEFAULT_COUNTRY).collect()}
+    want = {r["customer_id"]: r for r in clv.clv_forecast(lines, tiers=True).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert got[k]["clv"] == pytest.approx(w["clv"], rel=1e-5)
+        assert got[k]["scaled_clv"] == pytest.approx(w["scaled_clv"], rel=1e-5, abs=1e-6)
+        assert got[k]["segment"] == w["segment"]
+    counts = by_country.groupBy("country").count().collect()
+    assert len(counts) >= 2
+    assert all(c["count"] >= 5 for c in counts)
+    scaled = by_country.groupBy("country").agg(F.min("scaled_clv"), F.max("scaled_clv")).collect()
+    assert all(r[1] == 0.0 and r[2] == pytest.approx(100.0) for r in scaled)

@@ -170,57 +170,91 @@ def segment_transition_rates(lines: DataFrame, first: dt.date = DEFAULT_FIRST_MO
 # -- segment history ----------------------------------------------------------------
 
 HISTORY_SCHEMA = "customer_id bigint, segment string, valid_from date, valid_to date"
+_STORED_SCHEMA = HISTORY_SCHEMA + ", month date, state string"
 
 
-def merge_into_history(history: DataFrame, snapshot: DataFrame, month: dt.date) -> DataFrame:
-    """Merge one month's (customer_id, segment) snapshot into a history table.
+def merge_into_history(open_intervals: DataFrame, snapshot: DataFrame,
+                       month: dt.date) -> DataFrame:
+    """Merge one month's (customer_id, segment) snapshot into the open intervals
+    (valid_to null) of a history table.
 
-    Open intervals (valid_to null) stay open while the segment is unchanged; a
-    changed segment or an absent customer closes the interval at ``month``, and
-    a new or changed segment opens one from ``month``.
+    An open interval stays open while the segment is unchanged; a changed
+    segment or an absent customer closes it at ``month``, and a new or changed
+    segment opens one from ``month``. Returns the month's rows tagged ``state``:
+    ``closed`` for the intervals that ended at ``month`` and ``open`` for the
+    intervals open after it. Closed intervals never change again, so only the
+    open ones (at most one per customer) are read by the next month's merge.
+    The join is computed once; each joined row emits its one or two intervals.
     """
     m = F.lit(month).cast("date")
-    closed = history.filter(F.col("valid_to").isNotNull())
-    open_ = history.filter(F.col("valid_to").isNull()).alias("o")
-    snap = snapshot.select("customer_id", F.col("segment").alias("new_segment")).alias("s")
+    open_ = open_intervals.select("customer_id", "segment", "valid_from")
+    snap = snapshot.select("customer_id", F.col("segment").alias("new_segment"))
     j = open_.join(snap, "customer_id", "full_outer")
     has_open = F.col("segment").isNotNull()
     has_new = F.col("new_segment").isNotNull()
     same = has_open & has_new & (F.col("segment") == F.col("new_segment"))
-    kept = j.filter(same).select("customer_id", "segment", "valid_from", "valid_to")
-    ended = j.filter(has_open & ~same).select(
-        "customer_id", "segment", "valid_from", m.alias("valid_to"))
-    opened = j.filter(has_new & ~same).select(
-        "customer_id", F.col("new_segment").alias("segment"), m.alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"))
-    return closed.unionByName(kept).unionByName(ended).unionByName(opened)
+    no_date = F.lit(None).cast("date")
 
+    def interval(cond, segment, valid_from, valid_to, state):
+        return F.when(cond, F.struct(
+            segment.alias("segment"), valid_from.alias("valid_from"),
+            valid_to.alias("valid_to"), F.lit(state).alias("state")))
 
-def history_table(spark, folder: str):
-    """The latest committed version of a history table kept under ``folder``:
-    (history DataFrame or None, months already merged)."""
-    log = os.path.join(folder, "merged_months")
+    out = F.filter(F.array(
+        interval(same, F.col("segment"), F.col("valid_from"), no_date, "open"),
+        interval(has_open & ~same, F.col("segment"), F.col("valid_from"), m, "closed"),
+        interval(has_new & ~same, F.col("new_segment"), m, no_date, "open"),
+    ), lambda e: e.isNotNull())
+    return j.select("customer_id", F.inline(out))
+
+
+def _versions(folder: str) -> str:
+    return os.path.join(folder, "versions")
+
+
+def _merged_months(spark, folder: str) -> list[dt.date]:
     try:
-        months = sorted(r["month"] for r in spark.read.parquet(log).collect())
+        return sorted(r["month"] for r in
+                      spark.read.parquet(os.path.join(folder, "merged_months")).collect())
     except Exception:  # no month merged yet
+        return []
+
+
+def _stored(spark, folder: str, months: list[dt.date]) -> DataFrame:
+    """Stored rows of the logged months; rows of a month whose merge stopped
+    before it was logged are left out (the month's partition filter prunes them)."""
+    return spark.read.schema(_STORED_SCHEMA).option("basePath", _versions(folder)).parquet(
+        _versions(folder)).filter(F.col("month").isin(*[F.lit(m) for m in months]))
+
+
+def history_table(spark, folder: str):
+    """The latest committed history kept under ``folder``: (history DataFrame
+    or None, months already merged). The history is every logged month's
+    closed intervals plus the open intervals after the last logged month."""
+    months = _merged_months(spark, folder)
+    if not months:
         return None, []
-    latest = os.path.join(folder, "versions", f"month={months[-1].isoformat()}")
-    return spark.read.parquet(latest), months
+    rows = _stored(spark, folder, months).filter(
+        (F.col("state") == "closed") | (F.col("month") == F.lit(months[-1])))
+    return rows.select(*[c.split()[0] for c in HISTORY_SCHEMA.split(", ")]), months
 
 
 def merge_month(spark, folder: str, snapshot: DataFrame, month: dt.date) -> None:
     """Merge one month into the history under ``folder``, once: a month already
     merged (or older than the last one) is skipped, so reruns change nothing.
-    The new version is written first and the month logged after it, so a stop
-    between the two leaves the last logged version in force."""
-    history, months = history_table(spark, folder)
+    The month's rows are written first and the month logged after them, so a
+    stop between the two leaves the last logged version in force, and a rerun
+    overwrites the unlogged rows."""
+    months = _merged_months(spark, folder)
     if months and month <= months[-1]:
         return
-    if history is None:
-        history = spark.createDataFrame([], HISTORY_SCHEMA)
-    merged = merge_into_history(history, snapshot, month)
-    merged.write.mode("overwrite").parquet(
-        os.path.join(folder, "versions", f"month={month.isoformat()}"))
+    if months:
+        open_intervals = _stored(spark, folder, [months[-1]]).filter(F.col("state") == "open")
+    else:
+        open_intervals = spark.createDataFrame([], HISTORY_SCHEMA)
+    merged = merge_into_history(open_intervals, snapshot, month)
+    merged.write.mode("overwrite").partitionBy("state").parquet(
+        os.path.join(_versions(folder), f"month={month.isoformat()}"))
     spark.createDataFrame([(month,)], "month date").write.mode("append").parquet(
         os.path.join(folder, "merged_months"))
 

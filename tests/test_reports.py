@@ -3,6 +3,7 @@ segment history merge against its one-pass definition."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -94,3 +95,31 @@ def test_incremental_history_equals_runs(spark):
     rows = sorted(tuple(r) for r in runs.select(*cols).collect())
     assert sorted(tuple(r) for r in hist.select(*cols).collect()) == rows
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == rows
+
+
+def test_history_merge_survives_a_stop_before_the_month_is_logged(spark):
+    root = tempfile.mkdtemp(prefix="history-")
+    m1, m2, m3 = dt.date(2011, 1, 1), dt.date(2011, 2, 1), dt.date(2011, 3, 1)
+
+    def snap(rows):
+        return spark.createDataFrame(rows, "customer_id bigint, segment string")
+
+    def hist():
+        h, months = snapshots.history_table(spark, root)
+        return sorted(tuple(r) for r in h.collect()), months
+
+    snapshots.merge_month(spark, root, snap([(1, "champions"), (2, "at_risk")]), m1)
+    snapshots.merge_month(spark, root, snap([(1, "champions"), (3, "new_customers")]), m2)
+    want = [(1, "champions", m1, None), (2, "at_risk", m1, m2), (3, "new_customers", m2, None)]
+    assert hist() == (want, [m1, m2])
+    # A merge of m3 that wrote its rows but stopped before logging the month.
+    open_m2 = snapshots.history_table(spark, root)[0].filter("valid_to IS NULL")
+    snapshots.merge_into_history(open_m2, snap([(9, "hibernating")]), m3).write.partitionBy(
+        "state").parquet(os.path.join(root, "versions", f"month={m3.isoformat()}"))
+    assert hist() == (want, [m1, m2])
+    # Rerunning a merged month changes nothing; the rerun of m3 replaces the rows.
+    snapshots.merge_month(spark, root, snap([(5, "loyal_customers")]), m2)
+    assert hist() == (want, [m1, m2])
+    snapshots.merge_month(spark, root, snap([(1, "loyal_customers")]), m3)
+    assert hist() == ([(1, "champions", m1, m3), (1, "loyal_customers", m3, None),
+                       (2, "at_risk", m1, m2), (3, "new_customers", m2, m3)], [m1, m2, m3])

@@ -171,7 +171,7 @@ class Member:
 
     def block(self, start: int, length: int) -> bytes:
         if self.length is not None and not self.inflate.eof:
-            rest = self.start + self.length - self.file.tell()
+            rest = max(0, self.start + self.length - self.file.tell())  # a short record is read already
             self.text += self.inflate.decompress(self.left + self.file.read(rest))
             self.left = b""
         parts, size = [self.text], len(self.text)

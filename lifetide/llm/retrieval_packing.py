@@ -28,7 +28,8 @@ from lifetide.sources.tables import read_table
 
 END_ID = 1
 K1, B = 1.2, 0.75
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
+PARTITION_BYTES = 32 << 20
 MAX_WORDS = 500_000
 
 PIECES = pa.schema([
@@ -39,26 +40,46 @@ SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 
 class Words:
-    """Token ids by word, for tokenizers that never join what spaces part."""
+    """Token ids by word, for tokenizers that ignore case and part letters from marks and spaces."""
 
     def __init__(self, definition: str):
+        if '"Lowercase"' not in definition:
+            raise ValueError("only tokenizers that ignore case are supported")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
         self.clear()
 
     def clear(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.stems, self.ids, self.ends = array("i"), array("I"), array("q", [0])
+
+    def add(self, word: str, ids: list[int], stem: int | None = None) -> None:
+        self.stems.append(len(self.numbers) if stem is None else stem)
+        self.numbers[word] = len(self.numbers)
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
 
     def numbered(self, texts: list[str]) -> list[np.ndarray]:
         """The words of each text, as numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(dict.fromkeys(w for words in split for w in words if w not in self.numbers))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.numbers[word] = len(self.numbers)
-            self.ids.extend(found.ids)
-            self.ends.append(len(self.ids))
-        return [np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)) for words in split]
+        stems = {}
+        for word in {w for words in split for w in words if w not in self.numbers}:
+            stem = word[:-1] if word[-1:] in self.marks and word[-2:-1].isalpha() else word
+            stems[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
+        new = sorted({s for s in stems.values() if s not in self.numbers})
+        for stem, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.add(stem, found.ids)
+        for word, stem in stems.items():
+            if word not in self.numbers:
+                n = self.numbers[stem]
+                marked = word[-1:] in self.marks and len(word) > len(stem)
+                self.add(word, [*self.ids[self.ends[n] : self.ends[n + 1]], *(self.marks[word[-1]] if marked else ())], n)
+        return [np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)) for words in split]
+
+    def stemmed(self, words: np.ndarray) -> np.ndarray:
+        """The same words in lower case and without a mark at the end."""
+        return np.frombuffer(self.stems, np.int32)[words]
 
     def tokens(self, words: np.ndarray) -> np.ndarray:
         """The ids of numbered words, then the end id."""
@@ -79,19 +100,19 @@ class Index:
     """BM25 weights of a shard's documents by word."""
 
     def __init__(self, docs: list[np.ndarray]):
-        size = np.array([len(d) for d in docs], np.float64)
+        size = np.array([len(d) for d in docs], np.float32)
         counted = [np.unique(d, return_counts=True) for d in docs]
         self.terms = [t for t, _ in counted]
         term = np.concatenate(self.terms)
-        doc = np.repeat(np.arange(len(docs)), [len(t) for t in self.terms])
-        often = np.concatenate([n for _, n in counted]).astype(np.float64)
+        doc = np.repeat(np.arange(len(docs), dtype=np.int32), [len(t) for t in self.terms])
+        often = np.concatenate([n.astype(np.float32) for _, n in counted])
         order = np.argsort(term, kind="stable")
         self.docs = doc[order]
         span = int(term.max()) + 1 if len(term) else 0
         holders = np.bincount(term, minlength=span)
         self.ends = np.concatenate([[0], np.cumsum(holders)])
         # A word in more than half of the documents tells nothing; its weight would be negative.
-        rarity = np.maximum(0, np.log((len(docs) - holders + 0.5) / (holders + 0.5)))
+        rarity = np.maximum(0, np.log((len(docs) - holders + 0.5) / (holders + 0.5))).astype(np.float32)
         self.telling = (rarity > 0) & (holders > 1)
         weight = often * (K1 + 1) / (often + K1 * (1 - B + B * size[doc] / max(1.0, size.mean()))) * rarity[term]
         self.weights = weight[order]
@@ -151,20 +172,31 @@ def pack(docs: list[np.ndarray], sizes: list[int], window: int) -> Iterator[tupl
 
 def shard_key(text: Column) -> Column:
     """The smallest hash of a text's longer words; texts with the same words mostly share it."""
-    words = F.split(F.coalesce(text, F.lit("")), "[ \n]")
+    words = F.split(F.coalesce(text, F.lit("")), " ")
     return F.coalesce(F.array_min(F.transform(words, lambda w: F.when(F.length(w) > 6, F.xxhash64(w)))), F.lit(0))
 
 
+def cut_points(rows: DataFrame, place: Column, parts: int) -> np.ndarray:
+    """Places that cut the table into parts of about equal size. They only balance the
+    work, so some hundred rows for each part tell enough."""
+    if parts == 1:
+        return np.zeros(0, np.int64)
+    share = min(1.0, 300 * parts / max(1, rows.count()))
+    shares = [k / parts for k in range(1, parts)]
+    found = rows.sample(share, seed=1).select(place.alias("place")).agg(F.percentile_approx("place", shares, 10_000)).first()[0]
+    return np.array(found or [], np.int64)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, window: int = 2048, id: str = "doc_id", text: str = "text", shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """One row for each piece of a document, as SCHEMA names them.
 
     Every token of every document, and the end id after each, lies in one piece. Pieces
-    of a sequence follow each other without gaps; only the last sequence of a shard is
-    shorter than the window. score is the BM25 score for the sequence's seed. Null texts
+    of a sequence follow each other without gaps; only the last sequence of a shard of
+    ``shard_bytes`` is shorter than the window. score is the BM25 score for the sequence's seed. Null texts
     are empty, null and repeated ids are packed like others. tokenizer: path of a
-    ``tokenizers`` JSON file whose tokens never span white space.
+    ``tokenizers`` JSON file that ignores case and never joins letters with marks or spaces.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
     rows = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -181,18 +213,18 @@ def pack_documents(
             tokens = [words.tokens(n) for n in numbers]
             out = [
                 (ids[d], at, n, zlib.crc32(tokens[d][at : at + n].tobytes()), len(tokens[d]), first + s, offset, score)
-                for d, at, n, s, offset, score in pack(numbers, [len(t) for t in tokens], window)
+                for d, at, n, s, offset, score in pack([words.stemmed(n) for n in numbers], [len(t) for t in tokens], window)
             ]
             first = out[-1][5] + 1
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), PIECES.types)], schema=PIECES)
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
+            for i in range(0, batch.num_rows, 200):
+                part = batch.slice(i, 200)
                 ids += part.column(0).to_pylist()
                 numbers += words.numbered(part.column(1).to_pylist())
                 held += part.column(1).nbytes
-                if held >= 2 * shard_bytes:  # a shard that turned out too large is packed in turns
+                if held >= shard_bytes:
                     yield packed()
                     ids, numbers, held = [], [], 0
                     if len(words.numbers) > MAX_WORDS:
@@ -202,8 +234,18 @@ def pack_documents(
         if len(words.numbers) > MAX_WORDS:
             words.clear()
 
-    shards = rows.withColumn("key", shard_key(F.col("text"))).repartitionByRange(max(1, -(-size // shard_bytes)), "key", "id")
-    return shards.sortWithinPartitions("key", "id").select("id", "text").mapInArrow(pack_shards, SCHEMA)
+    # Places on a line where texts with the same key are neighbours; their ids tell them apart,
+    # so that a key with very many texts is split too.
+    place = shard_key(F.col("text")).bitwiseAND(~0xFFFFFF).bitwiseOR(F.xxhash64("id").bitwiseAND(0xFFFFFF))
+    parts = max(1, -(-size // PARTITION_BYTES))
+    cuts = cut_points(rows, place, parts)
+
+    @F.arrow_udf("int")
+    def part_of(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, places.to_numpy(), "right").astype(np.int32))
+
+    placed = rows.withColumn("place", place).withColumn("part", part_of("place")).repartitionById(parts, F.col("part"))
+    return placed.sortWithinPartitions("place", "id").select("id", "text").mapInArrow(pack_shards, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ def path():
 @pytest.mark.parametrize("shard_bytes", [1 << 24, 3000])
 def test_every_token_lies_in_one_piece(spark, path, shard_bytes):
     pick = random.Random(5)
-    parts = ["Hello", "don't", "<|endoftext|>", "ÀÉ", "é", "漢字", "\x1f", "\x85", "　", "x\ty", "12345", "!?", "", "\n", "\r\n", "tokenization", "İ"]
+    parts = ["Hello", "don't", "<|endoftext|>", "ÀÉ", "é", "漢字", "\x1f", "\x85", "　", "x\ty", "12345", "!?", "", "\n", "\r\n", "tokenization", "İ", "HELLO.", "hello,", "é.", "a..", "<|ENDOFTEXT|>", "ΑΣ", "9."]
     texts = [None, "", " ", "\n"] + [pick.choice(["", "́"]) + " ".join(pick.choices(parts, k=pick.randint(1, 300))) for _ in range(80)]
     texts += ["long story " * 4000, texts[9], texts[9]]
     docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, key string").repartition(3)

@@ -117,7 +117,7 @@ def signatures(s: np.ndarray) -> np.ndarray:
     out = []
     for top in bands(len(s)):
         differences = 2 * top * (100 - PERCENT) // (100 + PERCENT)
-        groups = differences // 2 * 21 // 20 + 2 if differences else 1
+        groups = differences // 2 * 6 // 5 + 2 if differences else 1
         deal = 0
         while True:
             salt = np.uint64(top * 1000 + deal)

@@ -34,6 +34,7 @@ COUNTED = 3
 PARTS = 3
 BLOCK = 1000
 MAX_WORDS = 1_000_000
+FILTER_BITS = 1 << 26
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 M1, M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -131,10 +132,12 @@ def signatures(s: np.ndarray) -> np.ndarray:
                 out.append(mixed(sums.sum(1) + salt))
                 break
             names = np.arange(groups, dtype=np.uint64) * np.uint64(PARTS) + salt * np.uint64(1 << 32)
+            enough = np.flatnonzero(np.cumsum(held.sum(1) > 1) > differences // 2)
+            used = enough[0] + 1 if len(enough) else groups  # of two sets the one that needs fewer groups decides
             for left_out in range(PARTS):
-                some = held.sum(1) > held[:, left_out]
-                out.append(mixed(mixed(sums.sum(1) - sums[:, left_out]) + names + np.uint64(left_out))[some])
-            if np.count_nonzero(held.sum(1) > 1) > differences // 2:
+                some = (held.sum(1) > held[:, left_out])[:used]
+                out.append(mixed(mixed(sums.sum(1) - sums[:, left_out]) + names + np.uint64(left_out))[:used][some])
+            if len(enough):
                 break
             deal += 1
     return np.unique(np.concatenate(out))
@@ -183,6 +186,24 @@ def block_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": a[a != b], "b": b[a != b]})
 
 
+def likely(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key may be among the keys, and few others, so that fewer texts move
+    for the exact join. The filter has FILTER_BITS bits at most, however many keys there are."""
+    bits = min(FILTER_BITS, 64 * (1 + keys.count() // 4))
+    bit = F.pmod("key", F.lit(bits))
+    words = keys.select(bit.alias("bit")).selectExpr("cast(bit div 64 as int) word", "shiftleft(1L, cast(bit % 64 as int)) bits")
+    held = np.zeros(bits // 64, np.int64)
+    for word, found in words.groupBy("word").agg(F.bit_or("bits")).collect():
+        held[word] = found
+
+    @F.arrow_udf("boolean")
+    def maybe(at: pa.Array) -> pa.Array:
+        at = at.to_numpy()
+        return pa.array((held[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return rows.where(maybe(bit))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row of the table.
 
@@ -195,15 +216,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """
     spark, out = docs.sparkSession, new_run_dir(docs.sparkSession, "similar-sets")
     rows = docs.select(F.xxhash64(F.col(text)).alias("key"), F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    with_sets(rows, everything=False).write.parquet(f"{out}/counted")
-    counted = spark.read.parquet(f"{out}/counted")
+    built = with_sets(rows, everything=False)
+    built.drop("elements").write.parquet(f"{out}/documents")
+    counted = spark.read.parquet(f"{out}/documents")
     classes = counted.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.min("key").alias("key"))
 
     # An element that only one class has: smallest and largest class are the same.
-    elements = counted.select("class", F.explode("elements").alias("element"))
+    elements = built.select("class", F.explode("elements").alias("element"))
     own = elements.groupBy("element").agg(F.min("class").alias("class"), F.max("class").alias("last")).where("class = last").groupBy("class").agg(F.count("*").alias("own"))
-    hopeful = classes.join(own, "class", "left").where(f"100 * coalesce(own, 0) <= {100 - PERCENT} * n").select("key")
-    some = rows.join(hopeful.distinct(), "key", "left_semi").dropDuplicates(["key"])
+    hopeful = classes.join(own, "class", "left").where(f"100 * coalesce(own, 0) <= {100 - PERCENT} * n").select("key").distinct()
+    hopeful.write.parquet(f"{out}/hopeful")
+    hopeful = spark.read.parquet(f"{out}/hopeful")
+    some = likely(rows, hopeful).join(hopeful, "key", "left_semi").dropDuplicates(["key"])
     with_sets(some, everything=True).select("class", "elements").dropDuplicates(["class"]).write.parquet(f"{out}/sets")
     sets = spark.read.parquet(f"{out}/sets")
 

@@ -30,7 +30,7 @@ END_ID = 1
 K1, B = 1.2, 0.75
 SHARD_BYTES = 8 << 20
 PARTITION_BYTES = 32 << 20
-MAX_WORDS = 500_000
+MAX_WORDS = 1_200_000
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -64,7 +64,7 @@ class Words:
         """The words of each text, as numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         stems = {}
-        for word in {w for words in split for w in words if w not in self.numbers}:
+        for word in set().union(*split).difference(self.numbers):
             stem = word[:-1] if word[-1:] in self.marks and word[-2:-1].isalpha() else word
             stems[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
         new = sorted({s for s in stems.values() if s not in self.numbers})

@@ -37,9 +37,10 @@ def not_cancellation(invoice: str = "invoice") -> Column:
 
 
 def positive(name: str) -> Column:
-    """A number greater than zero; NaN, null, zero and negatives are false."""
+    """A number greater than zero. NaN, zero and negatives are false; null stays null,
+    which a filter drops, so that the comparison reaches the Parquet scan."""
     col = F.col(name)
-    return F.coalesce((col > 0) & ~F.isnan(col.cast("double")), F.lit(False))
+    return (col > 0) & ~F.isnan(col.cast("double"))
 
 
 def is_clean_sale(columns: list[str] | None = None) -> Column:

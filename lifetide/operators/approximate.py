@@ -15,15 +15,15 @@ from lifetide.functions.predicates import is_clean_sale, is_complete
 from lifetide.functions.segments import segment_from_scores
 from lifetide.functions.timecalc import month_start
 
-#: Relative standard deviation of the HyperLogLog++ sketches.
-DISTINCT_RSD = 0.01
+#: log2 of the cells of a distinct-count sketch: exact for small groups, then within 1%.
+SKETCH_BITS = 14
 #: Accuracy of the quantile summaries: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_customers_by(lines: DataFrame, key) -> DataFrame:
     return lines.filter(is_clean_sale()).groupBy(key).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("approx_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_BITS)).cast("double").alias("approx_customers")
     )
 
 

@@ -20,7 +20,7 @@ import sys
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifetide.functions.models import BgNbdParams, GammaGammaParams
@@ -156,8 +156,8 @@ class _State:
 def _stencil_sums(model: _Model, data: DataFrame, points: dict, k: int) -> list:
     """Sum of each row's log-likelihood terms at every stencil point, per model.
 
-    Each task evaluates its rows with NumPy (Arrow batches) and emits one row of
-    partial sums per model; the partials (at most partitions x models rows) are
+    Each task evaluates its rows with NumPy (Arrow batches), adds them up and emits
+    one row of partial sums per model at its end; the partials (at most partitions x models rows) are
     added on the driver, so a step is a single stage with no shuffle.
     """
     names = list(model.columns)
@@ -165,16 +165,17 @@ def _stencil_sums(model: _Model, data: DataFrame, points: dict, k: int) -> list:
     def partial_sums(batches):
         import pandas as pd
 
+        totals: dict = {}
         for pdf in batches:
-            out = []
             for key, part in pdf.groupby(_GROUP, sort=False):
                 if key not in points:
                     continue
                 cols = {c: part[c].to_numpy(dtype="float64") for c in names}
                 sums = model.row_terms(points[key], cols).sum(axis=1)
-                out.append((key, *sums.tolist()))
-            if out:
-                yield pd.DataFrame(out, columns=[_GROUP] + [f"s{j}" for j in range(k)])
+                totals[key] = totals.get(key, 0) + sums
+        if totals:
+            yield pd.DataFrame([(key, *sums.tolist()) for key, sums in totals.items()],
+                               columns=[_GROUP] + [f"s{j}" for j in range(k)])
 
     schema = f"{_GROUP} string, " + ", ".join(f"s{j} double" for j in range(k))
     partials = data.select(_GROUP, *names).mapInPandas(partial_sums, schema).collect()
@@ -242,6 +243,9 @@ def _minimise(model: _Model, data: DataFrame, max_steps: int = 200, extra=None):
                 s.done = True
                 continue
             s.trial = s.theta + step
+    open_fits = [key for key, s in states.items() if not s.done]
+    if open_fits:
+        raise FitError(f"fit of {model.names} has not converged after {max_steps} steps for {open_fits}")
     return {k: (np.exp(s.theta), int(round(sizes[k]))) for k, s in states.items()}, extras
 
 
@@ -274,8 +278,11 @@ def bgnbd_fit_many(summary: DataFrame, group: str | None = None, x="frequency",
         _GROUP, F.col(x).cast("double").alias("x"), F.col(t_x).cast("double").alias("t_x"),
         F.col(T).cast("double").alias("T"),
     ).groupBy(_GROUP, "x", "t_x", "T").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    # The time scale S (largest T of each model) rides along as a column.
-    compressed = keep(grouped.withColumn("S", F.max("T").over(Window.partitionBy(_GROUP))))
+    # The time scale S (largest T of each model, one row for each) rides along as a column.
+    # The rows are dealt by all their values, so every task has a share of each model.
+    scales = data.groupBy(_GROUP).agg(F.max(F.col(T).cast("double")).alias("S"))
+    parts = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compressed = keep(grouped.join(F.broadcast(scales), _GROUP).repartition(parts, "x", "t_x", "T"))
     try:
         fits, extra = _minimise(_BgNbd(), compressed, extra=F.max("S").alias("S"))
     finally:

@@ -111,8 +111,7 @@ def order_statistics_many(df: DataFrame, specs: list[tuple[list[str], list[int]]
 
     ``specs`` holds (cols, positions) pairs; rows with a null in ``cols`` do not
     count. ``n`` is the row count of ``df`` (computed if not given); each key's
-    own count of non-null rows is taken from one aggregate. Keys whose rows fit
-    one range are answered together by a single window job.
+    own count of non-null rows is taken from one aggregate.
     """
     if n is None:
         n = df.count()
@@ -126,17 +125,10 @@ def order_statistics_many(df: DataFrame, specs: list[tuple[list[str], list[int]]
         for i, f in zip(single, found):
             results[i] = f
     if multi:
-        if n <= rows_per_bucket:
-            found = _direct_statistics(df, [specs[i] for i in multi])
-        else:
-            found = []
-            for i in multi:
-                cols, positions = specs[i]
-                sub = df.select(*cols).dropna()
-                found.append(_ranged_statistics(sub, cols, positions, sub.count(),
-                                                rows_per_bucket))
-        for i, f in zip(multi, found):
-            results[i] = f
+        for i in multi:
+            cols, positions = specs[i]
+            sub = df.select(*cols).dropna()
+            results[i] = _ranged_statistics(sub, cols, positions, sub.count(), rows_per_bucket)
     return results
 
 
@@ -220,32 +212,6 @@ def _ranged_weighted(hist: DataFrame, positions: list[int], rows: int,
     return out
 
 
-def _direct_statistics(df: DataFrame, specs) -> list[dict[int, tuple]]:
-    """All keys of a table of at most ``rows_per_bucket`` rows, in one job."""
-    needed = sorted({c for cols, _ in specs for c in cols})
-    cond = F.lit(False)
-    ranked = df.select(*needed)
-    for i, (cols, positions) in enumerate(specs):
-        w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-        ranked = ranked.withColumn(f"_rn{i}", F.row_number().over(w) - 1)
-        valid = F.lit(True)
-        for c in cols:
-            valid = valid & F.col(c).isNotNull()
-        cond = cond | (valid & F.col(f"_rn{i}").isin(positions))
-    rows = ranked.filter(cond).collect()
-    results = []
-    for i, (cols, positions) in enumerate(specs):
-        found = {}
-        for r in rows:
-            if r[f"_rn{i}"] in positions and all(r[c] is not None for c in cols):
-                found[r[f"_rn{i}"]] = tuple(r[c] for c in cols)
-        missing = [p for p in positions if p not in found]
-        if missing:
-            raise ValueError(f"positions {missing} outside the non-null rows of {cols}")
-        results.append(found)
-    return results
-
-
 def order_statistics(df: DataFrame, cols: list[str], positions: list[int],
                      n: int | None = None,
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> dict[int, tuple]:
@@ -297,10 +263,6 @@ def global_rank(df: DataFrame, cols: list[str], rank_col: str = "rank",
     repeatable result the composite key should be unique (end it with the key).
     """
     n = df.count()
-    if n <= rows_per_bucket:
-        # Small enough for one task: a plain row_number over the whole table.
-        w = Window.orderBy(*cols)
-        return df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
     bounds = sample_boundaries(df.select(*cols), cols, n, rows_per_bucket)
     bdf = df.withColumn(_BUCKET, bucket_expr(df, cols, bounds))
     stats = _range_stats(bdf, cols)

@@ -163,8 +163,8 @@ def fit_models_by_country(summary: DataFrame, min_customers: int = 20) -> DataFr
     ``min_customers`` repeat customers, one row per country.
 
     All countries share each Newton step's Spark job. A country whose spend
-    model has no finite mean for its least frequent customer (p x + q <= 1) is
-    left out. The table has one row per country, so it is small by construction.
+    model has no finite mean for its least frequent customer (p x + q <= 1) keeps
+    its row with null spend parameters, so its customers get null values. The table has one row per country, so it is small by construction.
     """
     sizes = summary.groupBy("country").agg(
         F.count(F.lit(1)).alias("n"), F.min("frequency").alias("min_x"),
@@ -179,9 +179,8 @@ def fit_models_by_country(summary: DataFrame, min_customers: int = 20) -> DataFr
     rows = []
     for country in sorted(set(bg_fits) & set(gg_fits)):
         (bg, n), (gg, _) = bg_fits[country], gg_fits[country]
-        if gg.p * min_x[country] + gg.q <= 1:
-            continue
-        rows.append((country, n, bg.r, bg.alpha, bg.a, bg.b, gg.p, gg.q, gg.v))
+        spend = (gg.p, gg.q, gg.v) if gg.p * min_x[country] + gg.q > 1 else (None, None, None)
+        rows.append((country, n, bg.r, bg.alpha, bg.a, bg.b, *spend))
     return summary.sparkSession.createDataFrame(rows, COUNTRY_PARAMS_SCHEMA)
 
 
@@ -220,7 +219,8 @@ def grouped_value_tiers(df: DataFrame, group: str, col: str = "scaled_clv",
     tier = F.lit(1)
     for j in (1, 2, 3):
         tier = tier + F.when(F.col(col) > F.col(f"_cut{j}"), 1).otherwise(0)
-    label = F.element_at(F.array(*[F.lit(t) for t in TIER_LABELS]), tier)
+    label = F.when(F.col("_cut1").isNotNull() & F.col(col).isNotNull(),
+                   F.element_at(F.array(*[F.lit(t) for t in TIER_LABELS]), tier))
     return df.join(F.broadcast(cuts), group, "left").withColumn(out, label).drop(
         "_cut1", "_cut2", "_cut3")
 

@@ -11,10 +11,14 @@ from lifetide.functions.timecalc import DEFAULT_ANALYSIS_DATE
 from lifetide.operators.cleaning import clean_lines
 from lifetide.operators.customers import MONEY, per_invoice
 from lifetide.operators.feed import as_invoice_lines
-from lifetide.plans.rfm import rfm_segments
+from lifetide.plans.rfm import RepeatedEdgesError, rfm_segments
 from lifetide.sqlref import clean_lines_sql, rfm_segments_sql
 
 
+SEGMENTS_SCHEMA = ("customer_id bigint, recency bigint, frequency bigint, monetary double, "
+                   "segment string")
+
+
 def customer_totals(current: DataFrame) -> DataFrame:
     """Per customer with clean current lines: last purchase, invoices, spend."""
     return per_invoice(clean_lines(as_invoice_lines(current))).groupBy("customer_id").agg(
@@ -35,7 +39,13 @@ def daily_revenue(current: DataFrame) -> DataFrame:
 
 
 def segments(current: DataFrame, analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE) -> DataFrame:
-    return rfm_segments(as_invoice_lines(current), analysis_date)
+    """RFM segments of the current lines; empty as long as there are too few customers
+    to tell quintiles apart."""
+    lines = as_invoice_lines(current)
+    try:
+        return rfm_segments(lines, analysis_date)
+    except RepeatedEdgesError:
+        return lines.sparkSession.createDataFrame([], SEGMENTS_SCHEMA)
 
 
 CURRENT_LINES_SQL = """

@@ -189,7 +189,7 @@ def segment_share(spark, folder):
 
 
 def segment_members(spark, folder, segment: str = "loyal_customers"):
-    return rfm.segment_members(rfm_segments(spark, folder), segment)
+    return rfm.segment_members(rfm_segments(spark, folder, analysis_date), segment)
 
 
 # -- lifetime value ------------------------------------------------------------------
@@ -218,8 +218,9 @@ def gamma_gamma_fit(spark, folder, country: str = DEFAULT_COUNTRY):
     )
 
 
-def clv_forecast(spark, folder, months: int = 6, country: str = DEFAULT_COUNTRY):
-    return clv.clv_forecast(_lines(spark, folder), months, country)
+def clv_forecast(spark, folder, months: int = 6, country: str = DEFAULT_COUNTRY,
+                 analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    return clv.clv_forecast(_lines(spark, folder), months, country, analysis_date)
 
 
 def clv_forecast_expected(spark, folder, months: int = 6, country: str = DEFAULT_COUNTRY):
@@ -334,10 +335,10 @@ def segment_history_merge(spark, folder, out: str | None = None):
 # -- change feed ------------------------------------------------------------------------
 
 def feed_source(folder: str) -> str:
-    """The feed's files in a data folder, as a pattern the stream source lists."""
+    """The feed's table in a data folder, as a pattern that matches this one name."""
     import os
 
-    return os.path.join(folder, "line_feed*.parquet")
+    return os.path.join(folder, "line_feed[.]parquet")
 
 
 def _run_feed(spark, folder, name, out, derived=None):
@@ -371,8 +372,10 @@ def feed_stream_daily_revenue(spark, folder, out: str | None = None):
     return feed_stream.latest_derived(spark, root, "daily_revenue")
 
 
-def feed_stream_segments(spark, folder, out: str | None = None):
-    root = _run_feed(spark, folder, "feed_segments", out, {"segments": feed_tables.segments})
+def feed_stream_segments(spark, folder, out: str | None = None,
+                         analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    root = _run_feed(spark, folder, "feed_segments", out,
+                     {"segments": lambda current: feed_tables.segments(current, analysis_date)})
     return feed_stream.latest_derived(spark, root, "segments")
 
 
@@ -469,7 +472,8 @@ def bgnbd_fit_by_country(spark, folder, min_customers: int = 20,
 # -- exports -------------------------------------------------------------------------------
 
 def loyal_audience_export(spark, folder, segment: str = "loyal_customers",
-                          out: str | None = None):
+                          out: str | None = None,
+                          analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
     """Members of one segment, numbered from 0 by customer id, as a CSV file."""
     from lifetide.operators.ordering import global_rank
 
@@ -487,10 +491,12 @@ def _database(spark, url, properties):
 
 
 def clv_table_overwrite(spark, folder, table: str = "clv_prediction", url: str | None = None,
-                        properties: dict | None = None):
+                        properties: dict | None = None, months: int = 6,
+                        country: str = DEFAULT_COUNTRY,
+                        analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
     """Replaces the named table with the lifetime value forecast and reads it back."""
     url, properties = _database(spark, url, properties)
-    forecast = clv_forecast(spark, folder)
+    forecast = clv_forecast(spark, folder, months, country, analysis_date)
     sinks.jdbc_overwrite(forecast, url, table, properties)
     return sinks.jdbc_table(spark, url, table, properties)
 

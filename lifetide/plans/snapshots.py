@@ -22,7 +22,7 @@ from lifetide.operators.cleaning import clean_lines
 from lifetide.operators.customers import MONEY
 from lifetide.operators.grouped import bin_from_cuts, grouped_bins
 from lifetide.operators.ordering import DEFAULT_ROWS_PER_BUCKET
-from lifetide.runtime import keep
+from lifetide.runtime import keep, written_table
 
 SEGMENT_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "segment"]
 
@@ -213,11 +213,8 @@ def _versions(folder: str) -> str:
 
 
 def _merged_months(spark, folder: str) -> list[dt.date]:
-    try:
-        return sorted(r["month"] for r in
-                      spark.read.parquet(os.path.join(folder, "merged_months")).collect())
-    except Exception:  # no month merged yet
-        return []
+    merged = written_table(spark, os.path.join(folder, "merged_months"))
+    return sorted(r["month"] for r in merged.collect()) if merged is not None else []
 
 
 def _stored(spark, folder: str, months: list[dt.date]) -> DataFrame:

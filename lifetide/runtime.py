@@ -7,6 +7,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,6 +35,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table of an earlier run on any file system, or None if nothing was
+    written yet. Every other failure to read is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def in_parallel(*tasks):
     """Run independent driver-side steps (each submitting its own small Spark
     jobs) from separate threads, so their jobs share the cluster instead of

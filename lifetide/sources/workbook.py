@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifetide.runtime import written_table
+
 #: The two header rows a data sheet can start with, in column order.
 HEADERS = [
     ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID",
@@ -29,12 +31,14 @@ TYPED = ["quantity", "invoice_date", "price", "customer_id"]
 #: Spreadsheet serial day 0.
 SERIAL_EPOCH = "1899-12-30 00:00:00"
 
-_INT = r"^[+-]?[0-9]+(\.0)?$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_CUSTOMER = r"^[0-9]+(\.0)?$"
-_SERIAL = r"^[0-9]+(\.[0-9]*)?$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$"
-_DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+#: Days of 0001-01-01 and of the day after 9999-12-31.
+SERIAL_RANGE = (-693593, 2958466)
+
+_INT = r"^[+-]?[0-9]+(\.0)?\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_CUSTOMER = r"^[0-9]+(\.0)?\z"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?\z"
+_DMY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def _cell(i: int) -> Column:
@@ -56,7 +60,9 @@ def _clock(date: Column, hour: Column, minute: Column, second: Column,
 def parse_invoice_date(text: Column) -> Column:
     """Serial day number (rounded to the second), 'YYYY-MM-DD HH:MM:SS[.f]' or
     'DD/MM/YYYY HH:MM'; null when the text fits none or names an impossible date."""
-    serial_secs = F.round(text.cast("double") * 86400).cast("bigint")
+    days = text.try_cast("double")
+    in_range = (days >= SERIAL_RANGE[0]) & (days < SERIAL_RANGE[1])
+    serial_secs = F.when(in_range, F.round(days * 86400)).cast("bigint")
     serial = F.timestamp_add("SECOND", serial_secs, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
 
     def part(pattern, i):
@@ -74,7 +80,7 @@ def parse_invoice_date(text: Column) -> Column:
     dmy = _clock(dmy_date, part(_DMY, 4).cast("int"), part(_DMY, 5).cast("int"), F.lit(0),
                  F.lit(0))
     return (
-        F.when(text.rlike(_SERIAL), serial)
+        F.when(text.rlike(_DECIMAL), serial)
         .when(text.rlike(_ISO), iso)
         .when(text.rlike(_DMY), dmy)
     )
@@ -102,15 +108,17 @@ def typed_cells(rows: DataFrame) -> DataFrame:
     """Adds the eight typed fields and ``reason``: the first typed column whose
     non-empty cell fails its rule, or null for an accepted row."""
     text = {f: _cell(i) for i, f in enumerate(FIELDS)}
-    qty_ok = text["quantity"].rlike(_INT)
+    whole = {
+        f: F.when(text[f].rlike(pattern), F.regexp_replace(text[f], r"\.0\z", "").try_cast("bigint"))
+        for f, pattern in (("quantity", _INT), ("customer_id", _CUSTOMER))
+    }
     price_ok = text["price"].rlike(_DECIMAL)
-    cust_ok = text["customer_id"].rlike(_CUSTOMER)
     date = parse_invoice_date(text["invoice_date"])
     fails = {
-        "quantity": text["quantity"].isNotNull() & ~qty_ok,
+        "quantity": text["quantity"].isNotNull() & whole["quantity"].isNull(),
         "invoice_date": text["invoice_date"].isNotNull() & date.isNull(),
         "price": text["price"].isNotNull() & ~price_ok,
-        "customer_id": text["customer_id"].isNotNull() & ~cust_ok,
+        "customer_id": text["customer_id"].isNotNull() & whole["customer_id"].isNull(),
     }
     reason = None
     for name in TYPED:
@@ -121,12 +129,10 @@ def typed_cells(rows: DataFrame) -> DataFrame:
         text["invoice"].alias("invoice"),
         text["stock_code"].alias("stock_code"),
         text["description"].alias("description"),
-        F.when(qty_ok, F.regexp_replace(text["quantity"], r"\.0$", "").cast("bigint"))
-        .alias("quantity"),
+        whole["quantity"].alias("quantity"),
         date.alias("invoice_date"),
         F.when(price_ok, text["price"].cast("double")).alias("price"),
-        F.when(cust_ok, F.regexp_replace(text["customer_id"], r"\.0$", "").cast("bigint"))
-        .alias("customer_id"),
+        whole["customer_id"].alias("customer_id"),
         text["country"].alias("country"),
         reason.alias("reason"),
     )
@@ -152,10 +158,7 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
 
 def ingested(spark, root: str) -> DataFrame | None:
     """Manifest of committed (file_name, run) pairs under ``root``."""
-    path = os.path.join(root, "manifest")
-    if not os.path.exists(path):
-        return None
-    return spark.read.parquet(path)
+    return written_table(spark, os.path.join(root, "manifest"))
 
 
 def ingest(rows: DataFrame, root: str) -> None:

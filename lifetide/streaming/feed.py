@@ -54,10 +54,8 @@ def current_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_derived(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The derived table as refreshed by the latest finished micro-batch."""
-    base = os.path.join(root, "derived", name)
-    table = spark.read.parquet(base)
-    last = table.agg(F.max("batch_id")).first()[0]
-    return table.filter(F.col("batch_id") == last).drop("batch_id")
+    last = spark.read.parquet(os.path.join(root, "refreshed")).agg(F.max("batch")).first()[0]
+    return spark.read.parquet(_batch_path(root, os.path.join("derived", name), last))
 
 
 def run_feed(spark: SparkSession, source: str, root: str,
@@ -82,6 +80,9 @@ def run_feed(spark: SparkSession, source: str, root: str,
                 for name, fn in derived.items():
                     fn(current).write.mode("overwrite").parquet(
                         _batch_path(root, os.path.join("derived", name), batch_id))
+                # An empty table has no rows to tell its batch, so the batch is logged.
+                batch.sparkSession.createDataFrame([(batch_id,)], "batch bigint").write.mode(
+                    "overwrite").parquet(_batch_path(root, "refreshed", batch_id))
             finally:
                 current.unpersist()
 

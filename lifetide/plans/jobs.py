@@ -189,7 +189,7 @@ def segment_share(spark, folder):
 
 
 def segment_members(spark, folder, segment: str = "loyal_customers"):
-    return rfm.segment_members(rfm_segments(spark, folder, analysis_date), segment)
+    return rfm.segment_members(rfm_segments(spark, folder), segment)
 
 
 # -- lifetime value ------------------------------------------------------------------
@@ -478,7 +478,7 @@ def loyal_audience_export(spark, folder, segment: str = "loyal_customers",
     from lifetide.operators.ordering import global_rank
 
     path = out or new_run_dir(spark, "audience")
-    members = keep(rfm.segment_members(rfm_segments(spark, folder), segment))
+    members = keep(rfm.segment_members(rfm_segments(spark, folder, analysis_date), segment))
     ranked = global_rank(members, ["new_customer_id"], "row_no").select(
         (F.col("row_no") - 1).alias("row_no"), "new_customer_id")
     return sinks.write_audience_csv(ranked, path)

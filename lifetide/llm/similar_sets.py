@@ -8,13 +8,15 @@ The number of groups depends on the sizes, so sets meet within bands of size.
 
 Signatures are made only for sets that can have a partner at all: a set whose elements
 are mostly found nowhere else has none. Sets that share signatures form families, and
-families are compared in blocks, so a large one spreads over many tasks. Only links
-that connect documents leave a block, never all pairs.
+families are compared in blocks, so a large one spreads over many tasks; members that are
+connected already do not meet again. Only links that connect documents leave a block,
+never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,11 @@ PERCENT = 80
 COUNTED = 3
 PARTS = 3
 BLOCK = 1000
-MAX_WORDS = 1_000_000
 FILTER_BITS = 1 << 26
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+#: Bytes of a text that are hashed at once.
+PIECE = 1 << 18
 M1, M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+FACTOR = 0x9E3779B97F4A7C15
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -46,26 +49,55 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Shingles(dict):
-    """Sets of shingle hashes; as a dict, the hashes of words seen."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, text: bytes) -> np.ndarray:
-        """Distinct hashes of every five neighbouring words; of all words if there are fewer."""
-        words = text.translate(LOWER).split()  # at space, \t, \n, \v, \f and \r only
-        h = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        if not len(h):
-            return h
-        n = max(1, len(h) - WORDS + 1)
-        total = np.full(n, len(h) if len(h) < WORDS else WORDS, np.uint64)
-        for k in range(min(WORDS, len(h))):
-            total = mixed(total + h[k : n + k])
-        return np.unique(total)
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted values, each once. Much faster than np.unique."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
+#: White space is space, \t, \n, \v, \f and \r.
+IN_WORD = ~np.isin(np.arange(256), [32, *range(9, 14)])
+#: A number for each byte, the same for both cases of A-Z and 0 for white space alone.
+BYTE_VALUES = mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1)) * IN_WORD
+
+
+@lru_cache(maxsize=1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """FACTOR to the power of each number below ``size``, and the inverses, modulo 2**64."""
+    up, down = np.full(size, FACTOR, np.uint64), np.full(size, pow(FACTOR, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word in lower case: its bytes' values times the powers of their places."""
+    b = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(IN_WORD[b], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    found, i = [np.zeros(0, np.uint64)], 0
+    while i < len(starts):  # in pieces, so that long texts take little memory
+        first = starts[i]
+        j = max(i + 1, int(np.searchsorted(ends, first + PIECE, "right")))
+        up, down = powers(max(PIECE, int(ends[j - 1] - first)))
+        at = starts[i:j] - first
+        values = BYTE_VALUES[b[first : ends[j - 1]]]
+        values *= up[: len(values)]
+        found.append(mixed(np.add.reduceat(values, at) * down[at]))
+        i = j
+    return np.concatenate(found)
+
+
+def shingles(text: bytes) -> np.ndarray:
+    """Distinct hashes of every five neighbouring words; of all words if there are fewer."""
+    h = word_hashes(text)
+    if not len(h):
+        return h
+    n = max(1, len(h) - WORDS + 1)
+    total = np.full(n, min(len(h), WORDS), np.uint64)
+    for k in range(min(WORDS, len(h))):
+        total *= np.uint64(FACTOR)
+        total += h[k : n + k]
+    return distinct(mixed(total))
 
 
 def with_sets(docs: DataFrame, everything: bool) -> DataFrame:
@@ -73,11 +105,10 @@ def with_sets(docs: DataFrame, everything: bool) -> DataFrame:
     sets share, and its elements, either all or those that are counted."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles()
         for batch in batches:
             sizes, classes, elements = [], [], []
             for text in batch.column(2).cast(pa.binary()):
-                s = shingles.of(text.as_buffer().to_pybytes() if text.is_valid else b"")
+                s = shingles(text.as_buffer().to_pybytes() if text.is_valid else b"")
                 sizes.append(len(s))
                 classes.append(xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63))
                 elements.append(s if everything else s[s % np.uint64(COUNTED) == 0])
@@ -140,7 +171,7 @@ def signatures(s: np.ndarray) -> np.ndarray:
             if len(enough):
                 break
             deal += 1
-    return np.unique(np.concatenate(out))
+    return distinct(np.concatenate(out))
 
 
 def signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,6 +235,38 @@ def likely(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.where(maybe(bit))
 
 
+def family_links(families: DataFrame, sets: DataFrame, path: str) -> DataFrame:
+    """Links (a, b) that connect what is similar within each family; ``path`` is for a table between.
+
+    The members of a large family first meet in blocks, each with the family's first
+    member added. Those that links connect with it are one component already and need not
+    meet each other again; every other member still meets the whole family.
+    """
+    compared = lambda members: members.join(sets, "class").groupBy("component", "i", "j").applyInArrow(block_links, "a long, b long")
+    block = lambda count: F.expr(f"cast(pmod(xxhash64(class, 1), {count}) as int)")
+    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    large = families.join(blocks, "component")
+    with_first = large.where("class <> component").select("class", "component", block("blocks").alias("i")).unionByName(
+        blocks.select(F.col("component").alias("class"), "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"))
+    )
+    compared(with_first.withColumn("j", F.col("i"))).write.parquet(path)
+    early = sets.sparkSession.read.parquet(path)
+
+    done = early.select(F.col("a").alias("class"), F.col("b").alias("component")).distinct().withColumn("done", F.lit(True))
+    members = families.join(done, ["class", "component"], "left").withColumn("done", F.expr("done is not null or class = component"))
+    # The blocks of members to compare come first, then those of the members that are done.
+    counts = members.groupBy("component").agg(
+        F.ceil(F.count_if(~F.col("done")) / BLOCK).cast("int").alias("open"), F.ceil(F.count_if("done") / BLOCK).cast("int").alias("closed"),
+    ).where("open > 0")
+    others = "if(done, sequence(0, open - 1), filter(sequence(0, open + closed - 1), x -> x <> own))"
+    late = (
+        members.join(counts, "component").withColumn("own", F.when(F.col("done"), F.col("open") + block("closed")).otherwise(block("open")))
+        .withColumn("other", F.explode(F.expr(others)))
+        .select("class", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+    return early.unionByName(compared(late))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row of the table.
 
@@ -236,14 +299,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     found = spark.read.parquet(f"{out}/signatures")
     first = found.groupBy("signature").agg(F.min("class").alias("b"), F.max("class").alias("last")).where("b < last").select("signature", "b")
     families = components(found.join(first, "signature").select(F.col("class").alias("a"), "b").where("a <> b")).withColumnRenamed("id", "class")
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own_block = F.expr("cast(pmod(xxhash64(class, 1), blocks) as int)")
-    members = (
-        families.join(blocks, "component").withColumn("own", own_block)
-        .withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x <> own or blocks = 1)")))
-        .select("class", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    links = members.join(sets, "class").groupBy("component", "i", "j").applyInArrow(block_links, "a long, b long")
+    links = family_links(families, sets, f"{out}/links")
     joined = components(links).withColumnRenamed("id", "class")
 
     smallest = joined.join(classes, "class").groupBy("component").agg(F.min("id").alias("smallest"))

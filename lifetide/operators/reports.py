@@ -9,6 +9,7 @@ from lifetide.functions.predicates import is_cancellation, is_clean_sale
 from lifetide.functions.timecalc import month_start
 from lifetide.operators.customers import MONEY
 from lifetide.operators.ordering import DEFAULT_ROWS_PER_BUCKET, global_rank
+from lifetide.runtime import keep
 from lifetide.sqlref import CLEAN_LINES
 
 
@@ -66,11 +67,11 @@ def monthly_revenue_by_country(lines: DataFrame) -> DataFrame:
 def product_revenue_ranking(lines: DataFrame,
                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per stock code: units, revenue, buyers and rank by revenue (desc), code."""
-    per_code = lines.filter(is_clean_sale()).groupBy("stock_code").agg(
+    per_code = keep(lines.filter(is_clean_sale()).groupBy("stock_code").agg(
         F.sum("quantity").alias("units"),
         _money_sum(_revenue()).alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
-    ).withColumn("_neg_revenue", -F.col("revenue"))
+    ).withColumn("_neg_revenue", -F.col("revenue")))
     ranked = global_rank(per_code, ["_neg_revenue", "stock_code"], "revenue_rank",
                          rows_per_bucket)
     return ranked.select("stock_code", "units", "revenue", "customers", "revenue_rank")

@@ -48,7 +48,7 @@ def country_summary_table(lines: DataFrame, country: str = DEFAULT_COUNTRY,
     clean = filter_country(clean_lines(lines), country)
     if before is not None:
         clean = clean.filter(F.col("invoice_date") < ts_literal(before))
-    clean = keep(clean)
+    clean = keep(clean.select("customer_id", "invoice", "invoice_date", "quantity", "price"))
     capped = cap_outliers(clean, outlier_bounds(clean))
     return lifetime_summary(capped, analysis_date)
 
@@ -59,7 +59,8 @@ def summaries_by_country(lines: DataFrame,
     its own outlier bounds. The bounds are exact interpolated percentiles per
     country (Spark's ``percentile``, whose state is one count per distinct
     quantity or price value), broadcast back as one row per country."""
-    clean = keep(clean_lines(lines))
+    clean = keep(clean_lines(lines).select(
+        "country", "customer_id", "invoice", "invoice_date", "quantity", "price"))
     bounds = clean.groupBy("country").agg(
         F.percentile(F.col("quantity").cast("double"), [0.01, 0.99]).alias("qb"),
         F.percentile("price", [0.01, 0.99]).alias("pb"),

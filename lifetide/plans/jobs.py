@@ -88,8 +88,8 @@ def outlier_bounds(spark, folder, country: str = DEFAULT_COUNTRY):
 
 
 def cap_outliers(spark, folder, country: str = DEFAULT_COUNTRY):
-    lines = keep(cleaning.filter_country(cleaning.clean_lines(_lines(spark, folder)), country))
-    capped = cleaning.cap_outliers(lines)
+    lines = cleaning.filter_country(cleaning.clean_lines(_lines(spark, folder)), country)
+    capped = cleaning.cap_outliers(lines, cleaning.outlier_bounds(keep(lines.select("quantity", "price"))))
     return cleaning.add_line_total(capped)
 
 
@@ -499,16 +499,3 @@ def clv_table_overwrite(spark, folder, table: str = "clv_prediction", url: str |
     forecast = clv_forecast(spark, folder, months, country, analysis_date)
     sinks.jdbc_overwrite(forecast, url, table, properties)
     return sinks.jdbc_table(spark, url, table, properties)
-
-
-def database_table_listing(spark, folder, url: str | None = None, properties: dict | None = None,
-                           listing_sql: str = sinks.DERBY_TABLE_LISTING):
-    """Writes the RFM segments to the analytics database, then runs a query
-    against it: the listing of its tables, with each table's row count."""
-    url, properties = _database(spark, url, properties)
-    sinks.jdbc_overwrite(rfm_segments(spark, folder), url, "rfm_segments", properties)
-    tables = sinks.jdbc_query(spark, url, listing_sql, properties).collect()
-    rows = [
-        (r[0], sinks.jdbc_table(spark, url, r[0], properties).count()) for r in tables
-    ]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")

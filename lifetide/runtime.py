@@ -5,19 +5,41 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: The tables cached within the innermost ``releasing`` block.
+_cached: ContextVar[list[DataFrame] | None] = ContextVar("cached", default=None)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Cache a table that several later jobs read (memory, spilling to disk).
 
     A lost executor's blocks are rebuilt from lineage; the inputs of every kept
     table are deterministic, so a rebuild gives the same rows.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if (cached := _cached.get()) is not None:
+        cached.append(df)
+    return df
+
+
+@contextmanager
+def releasing():
+    """Tables that ``keep`` caches within the block leave the cache at its end. For steps
+    that a long-lived session repeats; their results must be written within the block."""
+    token = _cached.set([])
+    try:
+        yield
+    finally:
+        for df in _cached.get():
+            df.unpersist()
+        _cached.reset(token)
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -53,5 +75,5 @@ def in_parallel(*tasks):
     if len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(copy_context().run, t) for t in tasks]
         return [f.result() for f in futures]

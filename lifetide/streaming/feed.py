@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifetide.operators import feed as feed_ops
+from lifetide.runtime import releasing
 
 FEED_SCHEMA = (
     "event_id bigint, arrived_at timestamp_ntz, op string, invoice string, line_no bigint, "
@@ -78,8 +79,9 @@ def run_feed(spark: SparkSession, source: str, root: str,
             current = current_lines(batch.sparkSession, root).persist()
             try:
                 for name, fn in derived.items():
-                    fn(current).write.mode("overwrite").parquet(
-                        _batch_path(root, os.path.join("derived", name), batch_id))
+                    with releasing():
+                        fn(current).write.mode("overwrite").parquet(
+                            _batch_path(root, os.path.join("derived", name), batch_id))
                 # An empty table has no rows to tell its batch, so the batch is logged.
                 batch.sparkSession.createDataFrame([(batch_id,)], "batch bigint").write.mode(
                     "overwrite").parquet(_batch_path(root, "refreshed", batch_id))

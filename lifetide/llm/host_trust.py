@@ -11,10 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifetide.runtime import keep
+from lifetide.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -131,3 +132,10 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RU
         *own, "host", "path", F.col("rule.name").alias("rule"), "trust", "distrust",
         F.coalesce("rule.verdict", by_host).alias("verdict"),
     )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict for every page, by the rules and the links that the pages hold."""
+    pages = read_table(spark, folder, "pages")
+    judged = judge_pages(pages.select("page_id", "url"), page_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

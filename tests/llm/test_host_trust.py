@@ -48,3 +48,14 @@ def test_links_of_pages(spark):
     html = """<p><a class="x" href="http://a.org/1?x=1">A</a><A HREF='https://b.org'>B</A><a href="/own">o</a><link href="http://c.org/">"""
     pages = spark.createDataFrame([("http://s.org/", html), ("http://t.org/", None)], "url string, html string")
     assert [tuple(r) for r in host_trust.page_links(pages).collect()] == [("http://s.org/", "http://a.org/1?x=1"), ("http://s.org/", "https://b.org")]
+
+
+def test_only_links_in_pages_connect_hosts(spark, tmp_path):
+    """Page numbers say nothing: 2 and 3 are judged by whom they link to."""
+    rows = [
+        (1, "http://a.net/es/1", "<p>no links</p>"), (2, "http://b.org/1", '<a href="/own">o</a>'),
+        (3, "http://c.org/1", '<a href="http://a.net/es/1">A</a>'), (4, "http://d.org/1", None),
+    ]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: r.verdict for r in host_trust.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "allow"}

@@ -114,7 +114,8 @@ def within_radius(asked: DataFrame, known: DataFrame, radius: int = 7) -> DataFr
     apart = distance([F.col(c) for c in left], [F.col(c) for c in right])
     places = placed(asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), left)
     listed = placed(known.withColumn("part", F.pmod(F.xxhash64("found"), F.lit(SPREAD)).cast("int")), right)
-    pairs = places.join(listed, ["table", "key", "part"]).where((apart <= radius) & (first == F.col("table")))
+    # Merged, as the places outgrow the few rows that Spark would take for small enough to broadcast.
+    pairs = places.join(listed.hint("merge"), ["table", "key", "part"]).where((apart <= radius) & (first == F.col("table")))
     return pairs.select("fingerprint", "found", apart.cast("int").alias("distance"))
 
 

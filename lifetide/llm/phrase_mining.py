@@ -24,9 +24,11 @@ from lifetide.runtime import new_run_dir
 from lifetide.sources.tables import read_table
 
 #: Words of a shard. A shard may have one text more.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
 #: Bytes of text that are taken apart at once.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 1 << 20
+#: Phrases that leave a shard at once.
+SENT = 100_000
 #: The most bits that tell frequent pairs from others. With too few, more phrases are counted in vain.
 FILTER_BITS = 1 << 26
 BREAKS = r"[.,;:!?\n-\r]+"
@@ -62,7 +64,7 @@ class Phrases:
     def __init__(self, words: np.ndarray, left: np.ndarray, right: np.ndarray, count: np.ndarray):
         self.words, self.left, self.right, self.count = words, left, right, count
 
-    def __getitem__(self, chosen: np.ndarray) -> Phrases:
+    def __getitem__(self, chosen: np.ndarray | slice) -> Phrases:
         return Phrases(self.words[chosen], self.left[chosen], self.right[chosen], self.count[chosen])
 
 
@@ -120,10 +122,11 @@ class Shard:
         number[line] = 0
         self.words = number[numbers[numbers != none]]
 
-    def rows(self, phrases: Phrases) -> pa.RecordBatch:
-        words = [self.names.take(pa.array(column - 1)) for column in phrases.words.T]
-        phrase = pc.binary_join_element_wise(*words, " ")
-        return counted(self.lang, phrase, phrases.count)
+    def rows(self, phrases: Phrases) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(phrases.count), SENT):
+            part = phrases[at : at + SENT]
+            words = [self.names.take(pa.array(column - 1)) for column in part.words.T]
+            yield counted(self.lang, pc.binary_join_element_wise(*words, " "), part.count)
 
     def frequent(self, pairs: np.ndarray, held: np.ndarray) -> np.ndarray:
         """Which of these pairs of words the filter ``held`` has."""
@@ -178,11 +181,8 @@ def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PhraseIndex(shard.words, len(shard.names) + 1, 2)
         single = index.single()
         yield counted(shard.lang, pa.array([""]), np.array([single.count.sum()]))
-        if len(single.count):
-            yield shard.rows(single)
-            pairs = index.extended(single, to_left=False)
-            if len(pairs.count):
-                yield shard.rows(pairs)
+        yield from shard.rows(single)
+        yield from shard.rows(index.extended(single, to_left=False))
 
 
 def count_long(batches: Iterator[pa.RecordBatch], most: int, held: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -195,9 +195,7 @@ def count_long(batches: Iterator[pa.RecordBatch], most: int, held: np.ndarray) -
             to_left = length % 2 == 1
             found = index.extended(found, to_left)
             found = found[shard.frequent(found.words[:, :2] if to_left else found.words[:, -2:], held)]
-            if not len(found.count):
-                break
-            yield shard.rows(found)
+            yield from shard.rows(found)
 
 
 def pair_filter(pairs: DataFrame) -> np.ndarray:

@@ -21,7 +21,7 @@ from lifetide.operators.customers import rfm_metrics as _rfm_metrics
 from lifetide.operators import approximate
 from lifetide.operators import feed as feed_ops
 from lifetide.operators.fitting import bgnbd_fit_many
-from lifetide.plans import clv, rfm, snapshots
+from lifetide.plans import baskets, cancellations, clv, rfm, snapshots
 from lifetide.plans import feed as feed_tables
 from lifetide.streaming import feed as feed_stream
 from lifetide.runtime import keep, new_run_dir
@@ -469,8 +469,28 @@ def bgnbd_fit_by_country(spark, folder, min_customers: int = 20,
         rows, "country string, n_customers bigint, r double, alpha double, a double, b double")
 
 
+# -- baskets and cancellations ---------------------------------------------------------------
+
+def products_bought_together(spark, folder, companions: int = 5):
+    """For each product what is bought with it most, for bundles and cross-selling."""
+    return baskets.bought_together(_lines(spark, folder), companions)
+
+
+def cancelled_sales(spark, folder):
+    """Every cancelled product with the sale it most likely takes back."""
+    return cancellations.cancelled_sales(_lines(spark, folder))
+
+
 # -- exports -------------------------------------------------------------------------------
 
+def win_back_offers(spark, folder, segment: str = "at_risk", offers: int = 5, out: str | None = None,
+                    analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    """Products to offer each customer of one segment, written as a CSV campaign file."""
+    members = rfm_segments(spark, folder, analysis_date).filter(F.col("segment") == segment)
+    found = baskets.product_offers(_lines(spark, folder), members, offers)
+    return sinks.write_headed_csv(found, out or new_run_dir(spark, "offers"), ["customer_id", "offer_rank"])
+
+
 def loyal_audience_export(spark, folder, segment: str = "loyal_customers",
                           out: str | None = None,
                           analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):

@@ -13,8 +13,10 @@ MICROS_PER_DAY = 86_400_000_000
 DEFAULT_ANALYSIS_DATE = dt.datetime(2011, 12, 11)
 
 
-def ts_literal(value: dt.datetime | str) -> Column:
-    """A zone-less timestamp literal."""
+def ts_literal(value: dt.datetime | str | Column) -> Column:
+    """A zone-less timestamp literal; a column stays as it is."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     return F.lit(value).cast("timestamp_ntz")

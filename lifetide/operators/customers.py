@@ -55,11 +55,12 @@ def rfm_metrics(clean: DataFrame, analysis_date: dt.datetime = DEFAULT_ANALYSIS_
     )
 
 
-def lifetime_summary(capped: DataFrame, analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE,
+def lifetime_summary(capped: DataFrame, analysis_date: dt.datetime | F.Column = DEFAULT_ANALYSIS_DATE,
                      min_frequency: int = 2, keys=("customer_id",)) -> DataFrame:
     """Per repeat customer: recency = whole days first to last invoice / 7,
     T = whole days first invoice to the analysis date / 7, frequency = distinct
-    invoices and monetary = spend per invoice. ``capped`` holds capped lines."""
+    invoices and monetary = spend per invoice. ``capped`` holds capped lines. The
+    analysis date may be a column made from ``keys``."""
     by_customer = per_invoice(
         capped.withColumn("total_price", F.col("quantity") * F.col("price")), "total_price", keys
     ).groupBy(*keys).agg(

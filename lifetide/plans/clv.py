@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifetide.functions import models
@@ -56,19 +56,26 @@ def country_summary_table(lines: DataFrame, country: str = DEFAULT_COUNTRY,
 def summaries_by_country(lines: DataFrame,
                          analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE) -> DataFrame:
     """lifetime_summary of every country at once, each country's lines capped at
-    its own outlier bounds. The bounds are exact interpolated percentiles per
-    country (Spark's ``percentile``, whose state is one count per distinct
-    quantity or price value), broadcast back as one row per country."""
+    its own outlier bounds."""
     clean = keep(clean_lines(lines).select(
         "country", "customer_id", "invoice", "invoice_date", "quantity", "price"))
-    bounds = clean.groupBy("country").agg(
+    return grouped_capped_summaries(clean, "country", analysis_date)
+
+
+def grouped_capped_summaries(clean: DataFrame, group: str,
+                             analysis_date: dt.datetime | Column) -> DataFrame:
+    """lifetime_summary within each value of ``group`` (few, but each may have most
+    lines), each group's lines capped at its own outlier bounds. The bounds are exact
+    interpolated percentiles per group (Spark's ``percentile``, whose state is one count
+    per distinct quantity or price value), broadcast back as one row per group."""
+    bounds = clean.groupBy(group).agg(
         F.percentile(F.col("quantity").cast("double"), [0.01, 0.99]).alias("qb"),
         F.percentile("price", [0.01, 0.99]).alias("pb"),
     )
     width_q = F.col("qb")[1] - F.col("qb")[0]
     width_p = F.col("pb")[1] - F.col("pb")[0]
     bounds = bounds.select(
-        "country",
+        group,
         (F.col("qb")[0] - 1.5 * width_q).alias("q_low"), (F.col("qb")[1] + 1.5 * width_q).alias("q_up"),
         (F.col("pb")[0] - 1.5 * width_p).alias("p_low"), (F.col("pb")[1] + 1.5 * width_p).alias("p_up"),
     )
@@ -77,12 +84,12 @@ def summaries_by_country(lines: DataFrame,
         v = F.col(c).cast("double")
         return F.when(v < F.col(lo), F.col(lo)).when(v > F.col(up), F.col(up)).otherwise(v)
 
-    capped = clean.join(F.broadcast(bounds), "country").select(
-        "country", "customer_id", "invoice", "invoice_date",
+    capped = clean.join(F.broadcast(bounds), group).select(
+        group, "customer_id", "invoice", "invoice_date",
         clamp("quantity", "q_low", "q_up").alias("quantity"),
         clamp("price", "p_low", "p_up").alias("price"),
     )
-    return lifetime_summary(capped, analysis_date, keys=("country", "customer_id"))
+    return lifetime_summary(capped, analysis_date, keys=(group, "customer_id"))
 
 
 def valid_for_models(summary: DataFrame) -> DataFrame:

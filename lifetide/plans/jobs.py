@@ -21,11 +21,11 @@ from lifetide.operators.customers import rfm_metrics as _rfm_metrics
 from lifetide.operators import approximate
 from lifetide.operators import feed as feed_ops
 from lifetide.operators.fitting import bgnbd_fit_many
-from lifetide.plans import baskets, cancellations, clv, rfm, snapshots
+from lifetide.plans import backtest, baskets, cancellations, clv, customer_table, rfm, snapshots, targets
 from lifetide.plans import feed as feed_tables
 from lifetide.streaming import feed as feed_stream
 from lifetide.runtime import keep, new_run_dir
-from lifetide.sources import sinks, workbook
+from lifetide.sources import published, sinks, workbook
 from lifetide.sources.tables import invoice_lines, line_feed, model_params, sheet_rows
 
 DEFAULT_PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -469,6 +469,36 @@ def bgnbd_fit_by_country(spark, folder, min_customers: int = 20,
         rows, "country string, n_customers bigint, r double, alpha double, a double, b double")
 
 
+# -- campaigns and planning ------------------------------------------------------------------
+
+def tier_upgrade_targets(spark, folder, months: int = 6, country: str = DEFAULT_COUNTRY,
+                         analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
+    """How many more invoices would lift each tier B customer into tier A."""
+    return targets.tier_upgrades(_lines(spark, folder), months, country, analysis_date)
+
+
+def revenue_forecast_backtest(spark, folder, cut_offs=backtest.CUT_OFFS, country: str = DEFAULT_COUNTRY,
+                              weeks: int = 13):
+    """Forecast against actual revenue per value tier, at several dates of the past."""
+    return backtest.revenue_backtest(_lines(spark, folder), cut_offs, country, weeks)
+
+
+def customer_table_refresh(spark, folder, months: int = 6, country: str = DEFAULT_COUNTRY,
+                           analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE, out: str | None = None):
+    """Scores all customers from lines, change feed and workbooks and publishes the table.
+
+    ``out`` keeps the published table (``customers``) and what workbooks gave, with rows that
+    cannot be typed in quarantine (``workbooks/rejects``). A run that fails changes nothing
+    that readers of the table see.
+    """
+    root = out or new_run_dir(spark, "customer_table")
+    workbook.ingest(sheet_rows(spark, folder), f"{root}/workbooks")
+    typed = workbook.committed(spark, f"{root}/workbooks", "lines")
+    current = feed_ops.as_invoice_lines(feed_ops.current_lines(line_feed(spark, folder)))
+    lines = customer_table.all_lines(_lines(spark, folder), current, typed)
+    return published.publish(customer_table.customer_table(lines, months, country, analysis_date), f"{root}/customers")
+
+
 # -- baskets and cancellations ---------------------------------------------------------------
 
 def products_bought_together(spark, folder, companions: int = 5):

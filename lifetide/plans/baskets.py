@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifetide.operators.cleaning import clean_lines
-from lifetide.operators.pairs import distinct_items, join_in_parts, pair_counts
+from lifetide.operators.pairs import distinct_items, pair_counts
 from lifetide.sqlref import CLEAN_LINES, rfm_segments_sql
 
 #: Product codes start with five digits; other codes are charges.
 PRODUCT_CODE = "^[0-9]{5}"
+#: Similarities that a block of products has room for, and customers that meet it in one task.
+BLOCK_CELLS = 4_000_000
+BLOCK_CUSTOMERS = 50_000
 
 
 def product_lines(lines: DataFrame) -> DataFrame:
@@ -49,24 +55,55 @@ def similar_products(held: DataFrame) -> DataFrame:
         "stock_code", "offer", (F.col("together") / F.sqrt(F.col("_own") * F.col("_other"))).alias("similarity"))
 
 
-def product_offers(lines: DataFrame, customers: DataFrame, offers: int = 5) -> DataFrame:
+def best_in_block(bought: pa.Table, similar: pa.Table, offers: int) -> pa.Table:
+    """(customer_id, stock_code, score): for each customer of a block the best products of a block of
+    products, with all that tie with the last one."""
+    codes = similar.column("offer").unique().sort()
+    products = pc.unique(bought.column("stock_code"))
+    weights = np.zeros((len(products), len(codes)))
+    row, column = (pc.index_in(similar.column(c), value_set=v) for c, v in (("stock_code", products), ("offer", codes)))
+    met = row.is_valid().to_numpy()
+    weights[row.drop_null().to_numpy(), column.to_numpy()[met]] = similar.column("similarity").to_numpy()[met]
+    bought = bought.sort_by([("customer_id", "ascending"), ("stock_code", "ascending")])
+    customers, first = np.unique(bought.column("customer_id").to_numpy(), return_index=True)
+    own = pc.index_in(bought.column("stock_code"), value_set=products).to_numpy()
+    known = pc.fill_null(pc.index_in(bought.column("stock_code"), value_set=codes), -1).to_numpy()
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for customer, start, end in zip(customers, first, [*first[1:], len(own)]):
+        score = weights[own[start:end]].sum(axis=0)
+        had = known[start:end]
+        score[had[had >= 0]] = 0
+        best = np.flatnonzero(score > 0)
+        if len(best) > offers:
+            least = np.partition(score[best], -offers)[-offers]
+            best = best[score[best] > least - 2e-9]
+        found.append((np.full(len(best), customer), best, score[best]))
+    ids, at, scores = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    return pa.table({"customer_id": pa.array(ids, pa.int64()), "stock_code": codes.take(pa.array(at, pa.int64())), "score": pa.array(scores, pa.float64())})
+
+
+def product_offers(lines: DataFrame, customers: DataFrame, offers: int = 5, block_cells: int = BLOCK_CELLS,
+                   block_customers: int = BLOCK_CUSTOMERS) -> DataFrame:
     """For each of the ``customers`` the ``offers`` products they never bought that are most similar
     to all they bought.
 
     The customers' purchases times the products' similarities is a product of two sparse
-    matrices. Only customers and products that share a neighbour meet, and a product that nearly
-    everybody bought spreads over tasks. Equal scores, to 9 decimals, go by the product's code.
+    matrices. It is worked out in blocks of customers and products of bounded size, and only
+    the best of each block leave it. Equal scores, to 9 decimals, go by the product's code.
     """
     held = distinct_items(product_lines(lines), "customer_id", "stock_code")
-    bought = held.join(customers.select("customer_id"), "customer_id")
-    scores = join_in_parts(bought, similar_products(held), "stock_code", part_rows=5_000).select("customer_id", F.col("offer").alias("stock_code"), "similarity")
-    # What was bought comes along without a score, to be left out in the same aggregation.
-    known = bought.withColumn("similarity", F.lit(None).cast("double"))
-    scores = scores.unionByName(known).groupBy("customer_id", "stock_code").agg(
-        F.sum("similarity").alias("score"), F.count_if(F.col("similarity").isNull()).alias("_bought"))
+    asked = customers.select("customer_id").distinct()
+    products = held.select("stock_code").distinct().count()
+    across, down = products**2 // block_cells + 1, asked.count() // block_customers + 1
+    part = lambda column, parts: F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    bought = held.join(asked, "customer_id").withColumn("_down", part("customer_id", down)).withColumn("_across", every(across))
+    similar = similar_products(held).withColumn("_across", part("offer", across)).withColumn("_down", every(down))
+    scores = bought.groupBy("_down", "_across").cogroup(similar.groupBy("_down", "_across")).applyInArrow(
+        lambda left, right: best_in_block(left, right, offers), "customer_id long, stock_code string, score double")
     order = Window.partitionBy("customer_id").orderBy(F.desc(F.round("score", 9)), "stock_code")
-    return scores.filter("_bought = 0 and score > 0").withColumn("offer_rank", F.row_number().over(order)).filter(
-        F.col("offer_rank") <= offers).select("customer_id", "offer_rank", "stock_code", "score")
+    return scores.withColumn("offer_rank", F.row_number().over(order)).filter(F.col("offer_rank") <= offers).select(
+        "customer_id", "offer_rank", "stock_code", "score")
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""

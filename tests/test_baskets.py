@@ -54,6 +54,14 @@ def test_offers_leave_out_what_was_bought(spark):
     assert got == [(1, 1, "10002", pytest.approx(0.5)), (1, 2, "10003", pytest.approx(0.5))]
 
 
+def test_offers_do_not_depend_on_blocks(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/invoice_lines.parquet")
+    customers = lines.select("customer_id").filter("customer_id % 3 = 0").distinct()
+    found = lambda **blocks: [(r.customer_id, r.offer_rank, r.stock_code, round(r.score, 8)) for r in baskets.product_offers(lines, customers, **blocks).orderBy("customer_id", "offer_rank").collect()]
+    whole = found()
+    assert len(whole) > 50 and whole == found(block_cells=200_000, block_customers=10)
+
+
 def test_cancellation_finds_the_latest_sale(spark):
     rows = [
         line("1", "10001", 3), line("2", "10001", 4, 1), line("3", "10001", 5, 1), line("3", "10001", 6, 1), line("3", "10001", 9, 40),

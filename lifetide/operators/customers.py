@@ -39,15 +39,15 @@ def per_invoice(lines: DataFrame, total: str | None = None,
 
 
 def rfm_metrics(clean: DataFrame, analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE) -> DataFrame:
-    """Per customer with positive spend: recency (whole days from the last
+    """Per customer: recency (whole days from the last
     invoice to the analysis date, rounded down), frequency (distinct invoices)
-    and monetary (total spend). ``clean`` holds cleaned lines."""
+    and monetary (total spend). ``clean`` holds cleaned lines, whose totals are positive."""
     by_customer = per_invoice(clean).groupBy("customer_id").agg(
         F.max("last_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("spend").alias("spend"),
     )
-    return by_customer.filter(F.col("spend") > 0).select(
+    return by_customer.select(
         "customer_id",
         elapsed_days(F.col("last_date"), ts_literal(analysis_date)).alias("recency"),
         F.col("frequency").cast("bigint"),

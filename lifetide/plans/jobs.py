@@ -26,7 +26,7 @@ from lifetide.plans import feed as feed_tables
 from lifetide.streaming import feed as feed_stream
 from lifetide.runtime import keep, new_run_dir
 from lifetide.sources import published, sinks, workbook
-from lifetide.sources.tables import invoice_lines, line_feed, model_params, sheet_rows
+from lifetide.sources.tables import invoice_lines, line_feed, model_params, read_table, sheet_rows
 
 DEFAULT_PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
 
@@ -408,6 +408,14 @@ def workbook_ingest_rejects(spark, folder, out: str | None = None):
     return workbook.committed(spark, root, "rejects")
 
 
+def workbook_folder_ingest(spark, folder, sheet: str = "Year 2010-2011", out: str | None = None):
+    """Types the invoice lines of one sheet of every uploaded workbook into a table under ``out``,
+    with rejected rows and unreadable files listed beside it (resumable)."""
+    root = out or new_run_dir(spark, "workbook_files")
+    workbook.ingest_files(read_table(spark, folder, "workbook_files"), root, sheet)
+    return workbook.committed(spark, root, "lines").drop("sheet_name")
+
+
 def scored_lines_ingest_to_rfm(spark, folder, out: str | None = None,
                                analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
     """Batch entry point: ingest workbook rows (skipping committed files), then
@@ -548,4 +556,4 @@ def clv_table_overwrite(spark, folder, table: str = "clv_prediction", url: str |
     url, properties = _database(spark, url, properties)
     forecast = clv_forecast(spark, folder, months, country, analysis_date)
     sinks.jdbc_overwrite(forecast, url, table, properties)
-    return sinks.jdbc_table(spark, url, table, properties)
+    return sinks.jdbc_table(spark, url, table, properties, "customer_id")

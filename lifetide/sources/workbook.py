@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifetide.runtime import written_table
+from lifetide.sources.xlsx import read_tables
 
 #: The two header rows a data sheet can start with, in column order.
 HEADERS = [
@@ -186,6 +187,31 @@ def ingest(rows: DataFrame, root: str) -> None:
         t.unpersist()
 
 
+def ingest_files(files: DataFrame, root: str, sheet: str) -> None:
+    """Open every workbook of (file_name, content) not yet ingested under ``root`` and commit it.
+
+    Only the sheet of that name is read. As in ``ingest``, typed lines and rejects count
+    once their file is in the manifest; ``unreadable`` lists files without rows and why.
+    """
+    spark = files.sparkSession
+    run = "r" + uuid.uuid4().hex[:12]
+    done = ingested(spark, root)
+    todo = files if done is None else files.join(done.select("file_name"), "file_name", "left_anti")
+    # Opening a file takes longer than moving it, so files are dealt to many tasks.
+    dealt = todo.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
+    rows = read_tables(dealt, sheet, HEADERS).persist()
+    target = lambda part: os.path.join(root, part, f"run={run}")
+    try:
+        broken = rows.filter("problem is not null").select("file_name", F.col("problem").alias("reason"))
+        broken.write.parquet(target("unreadable"))
+        t = typed_cells(rows.join(broken, "file_name", "left_anti"))
+        t.filter(F.col("reason").isNull()).select(*LINE_OUTPUT).write.parquet(target("lines"))
+        t.filter(F.col("reason").isNotNull()).select("file_name", "sheet_name", "row_no", "reason", "cells").write.parquet(target("rejects"))
+        todo.select("file_name").withColumn("run", F.lit(run)).write.mode("append").parquet(os.path.join(root, "manifest"))
+    finally:
+        rows.unpersist()
+
+
 def committed(spark, root: str, part: str) -> DataFrame:
     """Rows of ``lines`` or ``rejects`` from committed runs only."""
     data = spark.read.option("basePath", os.path.join(root, part)).parquet(

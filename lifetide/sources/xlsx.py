@@ -16,13 +16,16 @@ import posixpath
 import re
 import sys
 import zipfile
+from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-# The parser ships to executors by value: they need only the standard library
-# and pandas.
+# The parser ships to executors by value: they need only the standard library,
+# pandas and pyarrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_SCHEMA = "file_name string, sheet_name string, row_no bigint, cells array<string>"
@@ -41,11 +44,22 @@ def _column_index(ref: str) -> int:
 
 
 def _text(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter(f"{_MAIN}t"))
+    """The text of all formatted runs, without pronunciation hints."""
+    runs = [elem, *elem.findall(f"{_MAIN}r")]
+    return "".join(t.text or "" for run in runs for t in run.findall(f"{_MAIN}t"))
 
 
-def parse_workbook(content: bytes):
-    """Yield (sheet_name, row_no, cells) for every row of every sheet."""
+def _number(text: str) -> str:
+    """A stored number as text: whole ones as plain digits, others as they are."""
+    try:
+        value = Decimal(text)
+        return format(value.to_integral_value(), "f") if value == value.to_integral_value() else text
+    except ArithmeticError:
+        return text
+
+
+def parse_workbook(content: bytes, only: str | None = None):
+    """Yield (sheet_name, row_no, cells) for every row of every sheet, or of one sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         names = set(zf.namelist())
         shared = []
@@ -66,20 +80,25 @@ def parse_workbook(content: bytes):
             sheets = [(s.get("name"), rels[s.get(f"{_REL}id")])
                       for s in ElementTree.parse(f).getroot().iter(f"{_MAIN}sheet")]
         for sheet_name, path in sheets:
+            if only is not None and sheet_name != only:
+                continue
+            row_no = 0
             with zf.open(path) as f:
                 for _, el in ElementTree.iterparse(f):
                     if el.tag != f"{_MAIN}row":
                         continue
                     cells: list[str] = []
-                    for pos, c in enumerate(el.iter(f"{_MAIN}c")):
+                    for c in el.iter(f"{_MAIN}c"):
                         ref = c.get("r")
-                        idx = _column_index(ref) if ref else pos
+                        idx = _column_index(ref) if ref else len(cells)
                         kind = c.get("t")
                         v = c.find(f"{_MAIN}v")
                         if kind == "s" and v is not None:
                             value = shared[int(v.text)]
                         elif kind == "inlineStr":
-                            value = _text(c)
+                            value = _text(c.find(f"{_MAIN}is")) if c.find(f"{_MAIN}is") is not None else ""
+                        elif kind in (None, "n") and v is not None and v.text:
+                            value = _number(v.text)
                         else:
                             value = v.text if v is not None and v.text is not None else ""
                         while len(cells) < idx:
@@ -87,7 +106,8 @@ def parse_workbook(content: bytes):
                         cells.append(value)
                     while cells and cells[-1] == "":
                         cells.pop()
-                    yield sheet_name, int(el.get("r")), cells
+                    row_no = int(el.get("r") or row_no + 1)
+                    yield sheet_name, row_no, cells
                     el.clear()
 
 
@@ -112,3 +132,47 @@ def read_workbook_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx"
         .select("path", "content")
     )
     return files.mapInPandas(_rows_of_files, ROWS_SCHEMA)
+
+
+#: Rows that leave a file at once.
+SENT_ROWS = 10_000
+
+
+def table_rows(content: bytes, sheet: str, headers: list[list[str]]) -> Iterator[tuple[int, list[str]]]:
+    """(row_no, cells) of a sheet's rows below its header that are not blank, cells in the order of
+    the one of ``headers`` whose names stand in row 1 in any order."""
+    rows = parse_workbook(content, sheet)
+    first = next(rows, None)
+    if first is None:
+        raise ValueError("the sheet is missing or empty")
+    names = first[2] if first[1] == 1 else []
+    header = next((h for h in headers if sorted(h) == sorted(names)), None)
+    if header is None:
+        raise ValueError("row 1 is no known header")
+    order = [names.index(name) for name in header]
+    for _, row_no, cells in rows:
+        if cells:
+            yield row_no, [cells[i] if i < len(cells) else "" for i in order]
+
+
+def read_tables(files: DataFrame, sheet: str, headers: list[list[str]]) -> DataFrame:
+    """Rows of one sheet of each workbook in (file_name, content), and a row with ``problem`` for each
+    file that cannot be read to its end; rows before the end may be there too."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("file_name", pa.string()), ("sheet_name", pa.string()), ("row_no", pa.int64()), ("cells", pa.list_(pa.string())), ("problem", pa.string())])
+        batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        for files in batches:
+            for name, content in zip(files.column(0).to_pylist(), files.column(1)):
+                found = []
+                try:
+                    for row_no, cells in table_rows(content.as_py() or b"", sheet, headers):
+                        found.append((name, sheet, row_no, cells, None))
+                        if len(found) == SENT_ROWS:
+                            yield batch(found)
+                            found = []
+                except Exception as error:  # a broken file can fail in any part of the reader
+                    found.append((name, sheet, None, None, f"{type(error).__name__}: {error}"))
+                if found:
+                    yield batch(found)
+
+    return files.select("file_name", "content").mapInArrow(read, ROWS_SCHEMA + ", problem string")

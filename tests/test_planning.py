@@ -63,3 +63,22 @@ def test_backtest_dates_do_not_touch_each_other(spark, sf001):
         assert got.forecast_revenue == pytest.approx(sum(r.forecast for r in own), rel=1e-4)
         assert got.actual_revenue == pytest.approx(sum(actual.get(r.customer_id, 0.0) for r in own))
     assert len(together) == 8
+
+
+def test_values_join_their_summary_and_other_horizons(spark, sf001):
+    forecast = {months: {r.customer_id: r.clv for r in jobs.clv_forecast(spark, sf001, months).collect()} for months in (1, 6, 12)}
+    summary = {r.customer_id: r for r in jobs.lifetime_summary(spark, sf001).collect()}
+    attached = {r.customer_id: r for r in jobs.attach_clv(spark, sf001).collect()}
+    assert set(attached) == set(summary) and len(attached) >= len(forecast[6]) > 20
+    for i, r in attached.items():
+        assert (r.recency, r["T"], r.frequency) == (summary[i].recency, summary[i]["T"], summary[i].frequency)
+        assert (r.clv is None) == (summary[i].recency > summary[i]["T"]) == (i not in forecast[6])
+        if r.clv is not None:
+            assert r.clv == pytest.approx(forecast[6][i], rel=1e-4)
+    top = {months: sorted(forecast[months], key=lambda i: (-forecast[months][i], i))[:10] for months in (1, 12)}
+    got = jobs.clv_horizon_comparison(spark, sf001).collect()
+    assert [r.customer_id for r in got] == top[1]
+    for r in got:
+        assert r.clv_x == pytest.approx(forecast[1][r.customer_id], rel=1e-4)
+        assert (r.clv_y is None) == (r.customer_id not in top[12])
+        assert r.clv_y is None or r.clv_y == pytest.approx(forecast[12][r.customer_id], rel=1e-4)

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from lifetide.plans import jobs
 from lifetide.runtime import in_parallel, keep, releasing
 from lifetide.sources import sinks
 
+from .conftest import assert_close_rows, rows_of
+
 
 def test_a_database_is_listed_without_writing(spark, tmp_path):
     url, properties = sinks.embedded_derby(str(tmp_path / "db"))
@@ -21,3 +27,35 @@ def test_caches_are_released(spark):
         assert all(df.storageLevel.useMemory for df in inner)
     assert kept.storageLevel.useMemory and not any(df.storageLevel.useMemory for df in inner)
     kept.unpersist()
+
+
+def test_a_table_is_replaced_only_when_the_new_one_is_complete(spark, tmp_path):
+    url, properties = sinks.embedded_derby(str(tmp_path / "db"))
+    sinks.jdbc_overwrite(spark.range(100).withColumn("extra", F.lit("x")), url, "some_rows", properties)
+    broken = spark.range(50).select(F.when(F.col("id") == 49, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        sinks.jdbc_overwrite(broken, url, "some_rows", properties)
+    assert sinks.jdbc_table(spark, url, "some_rows", properties).columns == ["id", "extra"]
+    rows = spark.range(30).union(spark.sql("SELECT CAST(null AS bigint)"))
+    sinks.jdbc_overwrite(rows, url, "some_rows", properties)
+    table = sinks.jdbc_table(spark, url, "some_rows", properties, "id", connections=4)
+    assert table.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in table.collect() if r.id is not None) == list(range(30)) and table.count() == 31
+    sinks.jdbc_overwrite(rows.limit(0), url, "some_rows", properties)
+    assert sinks.jdbc_table(spark, url, "some_rows", properties, "id").count() == 0
+    assert sinks.table_listing(spark, url, properties).count() == 1
+
+
+def test_the_forecast_replaces_a_table(spark, sf001, tmp_path):
+    url, properties = sinks.embedded_derby(str(tmp_path / "db"))
+    sinks.jdbc_overwrite(spark.range(3), url, "forecast", properties)
+    table = jobs.clv_table_overwrite(spark, sf001, "forecast", url, properties)
+    want = jobs.clv_forecast(spark, sf001)
+    assert table.columns == want.columns and table.rdd.getNumPartitions() > 1
+    assert_close_rows(rows_of(table), rows_of(want), 1e-6)
+
+
+def test_audiences_are_numbered_by_customer(spark, sf001, tmp_path):
+    rows = jobs.loyal_audience_export(spark, sf001, out=str(tmp_path / "audience")).collect()
+    members = sorted(r.customer_id for r in jobs.rfm_segments(spark, sf001).filter("segment = 'loyal_customers'").collect())
+    assert sorted(map(tuple, rows)) == list(enumerate(members)) and members

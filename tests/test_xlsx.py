@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
@@ -54,3 +56,41 @@ def test_workbook_files_become_sheet_rows(spark):
     assert got[3] == ("a.xlsx", "Notes", 1, ["Exported by till"])
     lines = workbook.typed_lines(rows).collect()
     assert sorted(r["invoice"] for r in lines) == ["536365", "536365", "536366", "536366"]
+
+
+def _sheet_file(rows: str, sheet: str = "Year 2010-2011", shared: str = "") -> bytes:
+    # A made-up workbook of one sheet.
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook {_NS} {_RNS}><sheets><sheet name="{sheet}" sheetId="1" r:id="a"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="a" Target="/xl/s.xml"/></Relationships>')
+        zf.writestr("xl/sharedStrings.xml", f"<sst {_NS}>{shared}</sst>")
+        zf.writestr("xl/s.xml", f"<worksheet {_NS}><sheetData>{rows}</sheetData></worksheet>")
+    return content.getvalue()
+
+
+def _text_row(*cells: str) -> str:
+    return "<row>" + "".join(f'<c t="inlineStr"><is><t>{c}</t></is></c>' for c in cells) + "</row>"
+
+
+def test_a_folder_of_uploaded_workbooks(spark, tmp_path):
+    header = _text_row("Country", "CustomerID", "UnitPrice", "InvoiceDate", "Quantity", "Description", "StockCode", "InvoiceNo")
+    runs = "<si><r><t>RED </t></r><r><rPr/><t>MUG</t></r><rPh><t>not read</t></rPh></si>"
+    good = ('<row/><row><c t="inlineStr"><is><t>France</t></is></c><c><v>12345.0</v></c><c><v>2.5</v></c><c><v>40600.5</v></c><c><v>6</v></c>'
+            '<c t="s"><v>0</v></c><c><v>8.5123E4</v></c><c><v>536365</v></c></row>')
+    bad = '<row r="9"><c r="E9" t="inlineStr"><is><t>n/a</t></is></c><c r="H9"><v>7</v></c></row>'
+    files = {
+        "good": _sheet_file(header + good + bad, shared=runs), "other": _sheet_file(header + good, "Year 2009-2010", runs),
+        "headless": _sheet_file(_text_row("a", "b")), "cut": _sheet_file(header + good, shared=runs)[:400], "empty": b"",
+        "torn": _sheet_file(header + good + "<row><c>", shared=runs),
+    }
+    table = spark.createDataFrame(list(files.items()), "file_name string, content binary")
+    root = str(tmp_path)
+    workbook.ingest_files(table.filter("file_name <> 'other'"), root, "Year 2010-2011")
+    workbook.ingest_files(table, root, "Year 2010-2011")
+    lines = [tuple(r) for r in workbook.committed(spark, root, "lines").collect()]
+    assert lines == [("good", "Year 2010-2011", 3, "536365", "85123", "RED MUG", 6, dt.datetime(2011, 2, 26, 12), 2.5, 12345, "France")]
+    assert [(r.file_name, r.row_no, r.reason) for r in workbook.committed(spark, root, "rejects").collect()] == [("good", 9, "quantity")]
+    reasons = {r.file_name: r.reason for r in workbook.committed(spark, root, "unreadable").collect()}
+    assert set(reasons) == {"other", "headless", "cut", "empty", "torn"} and "header" in reasons["headless"]
+    assert workbook.ingested(spark, root).count() == len(files)

@@ -7,6 +7,9 @@ deliveries share an event_id, so taking the maximum absorbs them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,34 @@ EVENT_COLUMNS = ["event_id", "arrived_at", "op", "invoice", "line_no", *LINE_COL
 CURRENT_COLUMNS = ["invoice", "line_no", *LINE_COLUMNS[1:], "last_event_id"]
 
 
+@dataclass(frozen=True)
+class PerKey:
+    """A table made from current lines, with one row for each ``key``. ``of`` is the SQL expression
+    that gives a line's key, so that the rows of a few keys can be made from their lines alone."""
+
+    rows: Callable[[DataFrame], DataFrame]
+    key: str
+    of: str
+
+    def __call__(self, current: DataFrame) -> DataFrame:
+        return self.rows(current)
+
+
+def changed_rows(table: PerKey, log: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of the keys that the ``changed`` lines have or ever had, with ``_live`` false for keys
+    that are left without a row. ``log`` holds every version of every line, ``changed`` included."""
+    line = ["invoice", "line_no"]
+    log = log.withColumn("_key", F.expr(table.of))
+    keys = log.join(changed.select(*line), line, "left_semi").select("_key").filter("_key is not null").distinct()
+    # Lines that had one of the keys at any time; their latest version tells whether they still do.
+    lines = log.join(keys, "_key", "left_semi").select(*line).distinct()
+    current = current_lines(log.join(lines, line, "left_semi")).withColumn("_key", F.expr(table.of))
+    fresh = table(current.join(keys, "_key", "left_semi").drop("_key"))
+    rest = [c for c in fresh.columns if c != table.key]
+    return keys.join(fresh.withColumn("_live", F.lit(True)), F.col("_key") == F.col(table.key), "left").select(
+        F.col("_key").alias(table.key), *rest, F.coalesce("_live", F.lit(False)).alias("_live"))
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event_id: its earliest delivered copy. Copies should agree
     apart from arrived_at; if they do not, the smallest content wins, so the

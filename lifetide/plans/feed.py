@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifetide.functions.timecalc import DEFAULT_ANALYSIS_DATE
+from lifetide.functions.timecalc import DEFAULT_ANALYSIS_DATE, elapsed_days, ts_literal
 from lifetide.operators.cleaning import clean_lines
 from lifetide.operators.customers import MONEY, per_invoice
-from lifetide.operators.feed import as_invoice_lines
-from lifetide.plans.rfm import RepeatedEdgesError, rfm_segments
+from lifetide.operators.feed import PerKey, as_invoice_lines
+from lifetide.plans.rfm import RepeatedEdgesError, segments_from_metrics
+from lifetide.runtime import keep
 from lifetide.sqlref import clean_lines_sql, rfm_segments_sql
 
 
@@ -19,7 +20,7 @@ SEGMENTS_SCHEMA = ("customer_id bigint, recency bigint, frequency bigint, moneta
                    "segment string")
 
 
-def customer_totals(current: DataFrame) -> DataFrame:
+def _customer_totals(current: DataFrame) -> DataFrame:
     """Per customer with clean current lines: last purchase, invoices, spend."""
     return per_invoice(clean_lines(as_invoice_lines(current))).groupBy("customer_id").agg(
         F.max("last_date").alias("last_invoice_date"),
@@ -28,7 +29,7 @@ def customer_totals(current: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue(current: DataFrame) -> DataFrame:
+def _daily_revenue(current: DataFrame) -> DataFrame:
     """Per calendar day of invoice_date: clean current lines, invoices, revenue."""
     clean = clean_lines(as_invoice_lines(current))
     return clean.groupBy(F.to_date("invoice_date").alias("day")).agg(
@@ -38,14 +39,26 @@ def daily_revenue(current: DataFrame) -> DataFrame:
     )
 
 
+#: Kept current from the feed: a change touches the customers and days of its lines alone.
+customer_totals = PerKey(_customer_totals, "customer_id", "customer_id")
+daily_revenue = PerKey(_daily_revenue, "day", "to_date(invoice_date)")
+
+
 def segments(current: DataFrame, analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE) -> DataFrame:
-    """RFM segments of the current lines; empty as long as there are too few customers
-    to tell quintiles apart."""
-    lines = as_invoice_lines(current)
+    """RFM segments of the current lines."""
+    return segments_of_totals(customer_totals(current), analysis_date)
+
+
+def segments_of_totals(totals: DataFrame,
+                       analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE) -> DataFrame:
+    """RFM segments of customers given their totals; empty as long as there are too few
+    customers to tell quintiles apart."""
+    recency = elapsed_days(F.col("last_invoice_date"), ts_literal(analysis_date))
+    metrics = keep(totals.select("customer_id", recency.alias("recency"), "frequency", "monetary"))
     try:
-        return rfm_segments(lines, analysis_date)
+        return segments_from_metrics(metrics)
     except RepeatedEdgesError:
-        return lines.sparkSession.createDataFrame([], SEGMENTS_SCHEMA)
+        return totals.sparkSession.createDataFrame([], SEGMENTS_SCHEMA)
 
 
 CURRENT_LINES_SQL = """

@@ -363,20 +363,18 @@ def feed_upsert_lines(spark, folder, out: str | None = None):
 def feed_stream_customer_rfm(spark, folder, out: str | None = None):
     root = _run_feed(spark, folder, "feed_customer_rfm", out,
                      {"customer_rfm": feed_tables.customer_totals})
-    return feed_stream.latest_derived(spark, root, "customer_rfm")
+    return feed_stream.latest_derived(spark, root, "customer_rfm", "customer_id")
 
 
 def feed_stream_daily_revenue(spark, folder, out: str | None = None):
     root = _run_feed(spark, folder, "feed_daily_revenue", out,
                      {"daily_revenue": feed_tables.daily_revenue})
-    return feed_stream.latest_derived(spark, root, "daily_revenue")
+    return feed_stream.latest_derived(spark, root, "daily_revenue", "day")
 
 
 def feed_stream_segments(spark, folder, out: str | None = None,
                          analysis_date: dt.datetime = DEFAULT_ANALYSIS_DATE):
-    root = _run_feed(spark, folder, "feed_segments", out,
-                     {"segments": lambda current: feed_tables.segments(current, analysis_date)})
-    return feed_stream.latest_derived(spark, root, "segments")
+    return feed_tables.segments_of_totals(feed_stream_customer_rfm(spark, folder, out), analysis_date)
 
 
 def feed_late_arrivals(spark, folder, lag_days: float = 3.0):

@@ -7,8 +7,10 @@ Parquet files. Each micro-batch, handled in ``foreachBatch``:
 2. writes each line's winning event of the batch (highest event_id, deletes
    kept as tombstones) to ``changes/batch_id=N`` -- the upsert log of the lines
    table, whose current state is the highest event_id per line over all batches;
-3. refreshes the derived tables (customer totals, daily revenue, segments) from
-   the current lines into ``derived/<name>/batch_id=N``.
+3. makes anew the rows of derived tables (customer totals, daily revenue) for the
+   customers or days that the batch touched, into ``derived/<name>/batch_id=N``. The
+   table is the latest row of each key. The log is searched for the lines of touched keys,
+   but only these are merged and added up.
 
 Every write replaces the folder of its batch id, and the stream's checkpoint
 records which batches are done, so a restart after a stop re-runs an unfinished
@@ -19,7 +21,6 @@ streaming state is kept: lateness never drops an event.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,6 @@ FEED_SCHEMA = (
     "price double, customer_id bigint, country string"
 )
 
-Derived = Callable[[DataFrame], DataFrame]
-
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None):
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -53,14 +52,17 @@ def current_lines(spark: SparkSession, root: str) -> DataFrame:
     return feed_ops.current_lines(changes.select(*feed_ops.EVENT_COLUMNS))
 
 
-def latest_derived(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The derived table as refreshed by the latest finished micro-batch."""
+def latest_derived(spark: SparkSession, root: str, name: str, key: str) -> DataFrame:
+    """The derived table as of the latest finished micro-batch: each key's latest row."""
     last = spark.read.parquet(os.path.join(root, "refreshed")).agg(F.max("batch")).first()[0]
-    return spark.read.parquet(_batch_path(root, os.path.join("derived", name), last))
+    rows = spark.read.parquet(os.path.join(root, "derived", name)).filter(F.col("batch_id") <= last)
+    columns = [c for c in rows.columns if c not in ("_live", "batch_id")]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*columns, "_live"), "batch_id").alias("_row"))
+    return latest.filter("_row._live").select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def run_feed(spark: SparkSession, source: str, root: str,
-             derived: dict[str, Derived] | None = None,
+             derived: dict[str, feed_ops.PerKey] | None = None,
              max_files_per_trigger: int | None = None) -> None:
     """Process every feed file present now (availableNow trigger), resuming
     from the checkpoint under ``root`` if an earlier run stopped."""
@@ -76,17 +78,17 @@ def run_feed(spark: SparkSession, source: str, root: str,
         finally:
             batch.unpersist()
         if derived:
-            current = current_lines(batch.sparkSession, root).persist()
-            try:
-                for name, fn in derived.items():
-                    with releasing():
-                        fn(current).write.mode("overwrite").parquet(
-                            _batch_path(root, os.path.join("derived", name), batch_id))
-                # An empty table has no rows to tell its batch, so the batch is logged.
-                batch.sparkSession.createDataFrame([(batch_id,)], "batch bigint").write.mode(
-                    "overwrite").parquet(_batch_path(root, "refreshed", batch_id))
-            finally:
-                current.unpersist()
+            spark = batch.sparkSession
+            log = spark.read.schema(FEED_SCHEMA).parquet(os.path.join(root, "changes"))
+            changed = spark.read.schema(FEED_SCHEMA).parquet(_batch_path(root, "changes", batch_id))
+            for name, table in derived.items():
+                with releasing():
+                    # Everything is new in the first batch.
+                    rows = feed_ops.changed_rows(table, log, changed) if batch_id else table(
+                        feed_ops.current_lines(changed)).filter(F.col(table.key).isNotNull()).withColumn("_live", F.lit(True))
+                    rows.write.mode("overwrite").parquet(_batch_path(root, os.path.join("derived", name), batch_id))
+            spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
+                _batch_path(root, "refreshed", batch_id))
 
     query = (
         read_feed_stream(spark, source, max_files_per_trigger)

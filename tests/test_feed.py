@@ -36,7 +36,7 @@ def test_stream_resumes_without_loss_or_double_apply(spark):
         return out
 
     landing = tempfile.mkdtemp(prefix="feed-landing-")
-    derived = {"daily_revenue": feed_tables.daily_revenue}
+    derived = {"daily_revenue": feed_tables.daily_revenue, "customers": feed_tables.customer_totals}
     # First run sees half the files, as if the job stopped there.
     for f in files()[:2]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
@@ -49,8 +49,10 @@ def test_stream_resumes_without_loss_or_double_apply(spark):
 
     want = feed_ops.current_lines(feed)
     assert _rows(feed_stream.current_lines(spark, root)) == _rows(want)
-    assert _rows(feed_stream.latest_derived(spark, root, "daily_revenue")) == _rows(
+    assert _rows(feed_stream.latest_derived(spark, root, "daily_revenue", "day")) == _rows(
         feed_tables.daily_revenue(want))
+    assert _rows(feed_stream.latest_derived(spark, root, "customers", "customer_id")) == _rows(
+        feed_tables.customer_totals(want))
 
 
 def test_late_update_beats_earlier_insert(spark):
@@ -74,3 +76,17 @@ def test_late_update_beats_earlier_insert(spark):
     dedup = feed_ops.distinct_events(spark.createDataFrame(rows, schema))
     assert dedup.count() == 5
     assert dedup.filter("event_id = 5").first()["arrived_at"] == t
+
+
+def test_only_touched_customers_and_days_are_made_anew(spark):
+    import datetime as dt
+
+    t = dt.datetime(2011, 1, 1)
+    # Made-up events: line 1 moves from customer 7 to 8 and to the next day, line 2 stays with customer 9.
+    event = lambda i, op, line, customer, days: (i, t, op, "900001", line, "1", "A", 5, t + dt.timedelta(days=days), 2.0, customer, "X")
+    log = spark.createDataFrame([event(1, "insert", 1, 7, 0), event(2, "insert", 2, 9, 0), event(3, "insert", 3, 8, 5), event(4, "update", 1, 8, 1)], feed_stream.FEED_SCHEMA)
+    changed = log.filter("event_id = 4")
+    totals = {r.customer_id: (r.frequency, r.monetary, r._live) for r in feed_ops.changed_rows(feed_tables.customer_totals, log, changed).collect()}
+    assert totals == {7: (None, None, False), 8: (1, 20.0, True)}
+    days = {r.day.day: (r.lines, r._live) for r in feed_ops.changed_rows(feed_tables.daily_revenue, log, changed).collect()}
+    assert days == {1: (1, True), 2: (1, True)}

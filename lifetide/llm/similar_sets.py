@@ -267,22 +267,23 @@ def family_links(families: DataFrame, sets: DataFrame, path: str) -> DataFrame:
     return early.unionByName(compared(late))
 
 
-def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) for every row of the table.
+def class_firsts(counted: DataFrame) -> DataFrame:
+    """The smallest id of each class of equal sets, their size, and the key of one text."""
+    return counted.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.min("key").alias("key"))
 
-    Words are separated by white space and compared with A-Z in lower case. A set holds
-    the distinct runs of five words, or all words as one run if there are fewer. Documents
-    link if their sets' Jaccard similarity is at least 0.8; component_id is the smallest id
-    that links reach. Texts without words, and null ones, link with nothing. Rows with a
-    null id take part and keep it; one that links to no other row has a null component.
-    Intermediate tables are written to the work folder.
+
+def linked_classes(docs: DataFrame, id: str, text: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """(key, id, n, class) of every row, and (class, component) of the classes that links connect.
+
+    Rows with equal sets have the same class, key is the hash of the text. Intermediate
+    tables are written to ``out``.
     """
-    spark, out = docs.sparkSession, new_run_dir(docs.sparkSession, "similar-sets")
+    spark = docs.sparkSession
     rows = docs.select(F.xxhash64(F.col(text)).alias("key"), F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     built = with_sets(rows, everything=False)
     built.drop("elements").write.parquet(f"{out}/documents")
     counted = spark.read.parquet(f"{out}/documents")
-    classes = counted.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.min("key").alias("key"))
+    classes = class_firsts(counted)
 
     # An element that only one class has: smallest and largest class are the same.
     elements = built.select("class", F.explode("elements").alias("element"))
@@ -300,8 +301,21 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     first = found.groupBy("signature").agg(F.min("class").alias("b"), F.max("class").alias("last")).where("b < last").select("signature", "b")
     families = components(found.join(first, "signature").select(F.col("class").alias("a"), "b").where("a <> b")).withColumnRenamed("id", "class")
     links = family_links(families, sets, f"{out}/links")
-    joined = components(links).withColumnRenamed("id", "class")
+    return counted, components(links).withColumnRenamed("id", "class")
+
 
+def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, n_shingles, component_id) for every row of the table.
+
+    Words are separated by white space and compared with A-Z in lower case. A set holds
+    the distinct runs of five words, or all words as one run if there are fewer. Documents
+    link if their sets' Jaccard similarity is at least 0.8; component_id is the smallest id
+    that links reach. Texts without words, and null ones, link with nothing. Rows with a
+    null id take part and keep it; one that links to no other row has a null component.
+    Intermediate tables are written to the work folder.
+    """
+    counted, joined = linked_classes(docs, id, text, new_run_dir(docs.sparkSession, "similar-sets"))
+    classes = class_firsts(counted)
     smallest = joined.join(classes, "class").groupBy("component").agg(F.min("id").alias("smallest"))
     groups = classes.select("class", "id").join(joined, "class", "left").join(smallest, "component", "left")
     groups = groups.select("class", F.coalesce("smallest", "id").alias("component_id"))
@@ -312,9 +326,29 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
 
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near-duplicates of one with a smaller id. Rows with a null id stay."""
-    found = near_duplicates(docs, id, text).where(f"`{id}` <> component_id").select(F.col(id).alias(unused(docs, "again"))).distinct()
-    return docs.join(found, docs[id] == found[0], "left_anti")
+    """One row of each group of near-duplicates, and every row whose text has no words.
+
+    The row with the smallest id stays, one with a null id only if no other has any. Rows
+    are told apart by id and text, so repeated ids lose no other text; of rows that agree
+    in both, any one stays.
+    """
+    spark, out = docs.sparkSession, new_run_dir(docs.sparkSession, "one-of-each")
+    counted, joined = linked_classes(docs, id, text, out)
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
+    firsts = counted.where("n > 0").groupBy("class").agg(F.min(order).alias("first"), F.count("*").alias("rows")).join(joined, "class", "left")
+    best = firsts.where("component is not null").groupBy("component").agg(F.min("first").alias("best"))
+    several = firsts.where("component is not null or rows > 1").join(best, "component", "left").select("class", F.coalesce("best", "first").alias("best"))
+    # One line for each id and text of a group that has several rows.
+    lines = counted.where("n > 0").join(several, "class").groupBy("id", "key").agg(F.max(order == F.col("best")).alias("stays"), F.count("*").alias("rows"))
+    lines.where("not stays or rows > 1").select(F.col("id").alias("again"), "key", "stays").write.parquet(f"{out}/repeats")
+    repeats = spark.read.parquet(f"{out}/repeats")
+
+    key = unused(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64(F.col(text)))
+    same = keyed[id].cast("long").eqNullSafe(repeats["again"]) & (keyed[key] == repeats["key"])
+    alone = keyed.join(repeats, same, "left_anti")
+    repeated = keyed.join(repeats.where("stays"), same, "left_semi").dropDuplicates([id, key])
+    return alone.unionByName(repeated).drop(key)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -292,21 +292,22 @@ def as_records(pages: DataFrame, id: str = "page_id", url: str = "url", html: st
 
     Of pages with equal payloads of at least ``least_bytes`` the one with the smallest
     id is a response and the others are revisits that refer to it. A null payload is
-    empty. Rows with a null id become responses without one to refer to.
+    empty. Rows with a null id become responses without one to refer to. An id may repeat:
+    each row is judged by its own payload.
     """
     text = F.coalesce(F.col(html), F.lit(""))
     named = pages.select(F.col(id).alias("id"), F.sha2(text, 256).alias("digest"), F.octet_length(text).alias("size"))
     long = named.where((F.col("size") >= least_bytes) & F.col("id").isNotNull())
     first = long.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    again = long.join(first.drop("last"), "digest").where("id > first").select("id", "first").distinct()
+    again = long.join(first.drop("last"), "digest").where("id > first").select("id", "digest", "first").distinct()
     return (
-        pages.select(F.col(id).alias("id"), F.col(url).alias("url"), text.alias("text"))
-        .join(again, "id", "left")
+        pages.select(F.col(id).alias("id"), F.col(url).alias("url"), text.alias("text"), F.sha2(text, 256).alias("digest"))
+        .join(again, ["id", "digest"], "left")
         .select(
             F.coalesce(F.col("id").cast("string"), F.lit("")).alias("record_id"),
             F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
             F.col("url").alias("target_uri"), F.col("first").cast("string").alias("refers_to"),
-            F.sha2("text", 256).alias("payload_digest"), F.octet_length("text").cast("long").alias("payload_bytes"),
+            F.col("digest").alias("payload_digest"), F.octet_length("text").cast("long").alias("payload_bytes"),
             F.when(F.col("first").isNull(), F.col("text").cast("binary")).alias("payload"),
         )
     )

@@ -52,6 +52,16 @@ def test_archives_of_other_writers():
     assert [(r["record_id"], r["payload_bytes"], len(r["payload"])) for r in got] == [("urn:uuid:1", 200_000, 200_000)]
 
 
+def test_repeated_ids_keep_their_own_payloads(spark):
+    rows = [(1, "copy " * 40), (3, "copy " * 40), (3, "other " * 40), (3, "copy " * 40), (None, "copy " * 40), (None, "none " * 40)]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string")
+    got = sorted((r.record_id, r.record_type, r.refers_to or "", (r.payload or b"")[:5].decode()) for r in warc.as_records(pages).collect())
+    assert got == [
+        ("", "response", "", "copy "), ("", "response", "", "none "), ("1", "response", "", "copy "),
+        ("3", "response", "", "other"), ("3", "revisit", "1", ""), ("3", "revisit", "1", ""),
+    ]
+
+
 def test_empty_table(spark, tmp_path):
     warc.register(spark)
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -2,9 +2,10 @@
 
 Fixed patterns find assignments to password-like names, access keys and long
 hexadecimal strings. Beyond these, any long string of mixed letters and digits is a
-candidate. A credential that is live belongs to one owner, whereas sample keys from
-manuals are copied all over; so candidates are counted over the whole corpus by
-distinct owners and repositories, and only those that stay with few owners are added.
+candidate. A credential that is live stays with its owner, whereas sample keys from
+manuals are copied all over; so the values of all matches are counted over the whole
+corpus by distinct owners and repositories. What many of them hold is an example:
+it is no finding of its own, and is left as it is where credentials are masked.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifetide.llm.columns import unused
-from lifetide.runtime import keep
+from lifetide.runtime import new_run_dir
 from lifetide.sources.tables import read_table
 
 #: kind: (pattern, group that holds the credential, its least length, words of which a text has one)
@@ -76,38 +77,52 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["stop"])), ",")
 
 
+def widely_copied(docs: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
+    """(hash, examples): the values in a text that more owners and repositories hold than allowed.
+
+    docs: (hash, owner, repository, value). A text found in several places counts only in
+    the first of them, since copying a document does not publish what it holds.
+    """
+    # Copies of a text, then places of a value, are combined before values meet, so one found everywhere is cheap.
+    texts = docs.groupBy("value", "hash").agg(F.min(F.struct("owner", "repository")).alias("place"))
+    places = texts.select("value", "place.owner", "place.repository").distinct()
+    held = places.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count("*").alias("repositories"))
+    examples = held.where((F.col("owners") > max_owners) & (F.col("repositories") > max_repositories))
+    return docs.join(examples, "value", "left_semi").groupBy("hash").agg(F.collect_set("value").alias("examples"))
+
+
 def with_secrets(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", owner: str = "source",
-    repository: str = "lang", into: str = "secrets", max_owners: int = 1, max_repositories: int = 2,
+    docs: DataFrame, text: str = "text", owner: str = "source", repository: str | None = None,
+    into: str = "secrets", max_owners: int = 10, max_repositories: int = 10,
 ) -> DataFrame:
     """Adds ``into``: the spans of credentials in each text, by start.
 
-    Each is (start, kind, stop, value) in code points, kind an index into KINDS. Spans of
-    PATTERNS always count; a candidate counts if its value occurs with at most
-    ``max_owners`` owners and ``max_repositories`` repositories of theirs in the whole
-    table. A null text has no spans, null owners count as one, repeated rows get equal
-    spans. ``into`` must not be a column of the table yet.
+    Each is (start, kind, stop, value, live) in code points, kind an index into KINDS. A
+    value is an example, not live, if more than ``max_owners`` owners hold it in more than
+    ``max_repositories`` repositories of the whole table; without a column for these every
+    distinct text is one. Spans of PATTERNS always count, candidates only if live. A null
+    text has no spans, null owners count as one, repeated rows get equal spans. ``into``
+    must not be a column of the table yet. The values found are written to the work folder.
     """
     if into.lower() in (c.lower() for c in docs.columns):
         raise ValueError(f"the table already has a column {into}")
-    body, hashed, number, extra = (F.coalesce(F.col(text), F.lit("")), *(unused(docs, n) for n in ("text_hash", "text_id", "text_extra")))
-    own = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (owner, repository)]
-    candidates = keep(
-        docs.select(F.col(id).alias("id"), F.xxhash64(body).alias("hash"), own[0].alias("owner"), own[1].alias("repository"),
-                    F.explode(candidate_spans(body, pattern_spans(body))).alias("span"))
-    )
-    # Distinct owners are combined before values meet, so a value copied everywhere is cheap.
-    copies = candidates.select(F.col("span.value").alias("value"), "owner", "repository").distinct()
-    owned = copies.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count("*").alias("repositories"))
-    live = owned.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).select("value")
-    added = (
-        candidates.withColumn("value", F.col("span.value")).join(live, "value")
-        .groupBy(F.col("id").alias(number), F.col("hash").alias(hashed)).agg(F.collect_set("span").alias(extra))
-    )
-    keyed = docs.withColumn(hashed, F.xxhash64(body)).withColumn(into, pattern_spans(body))
-    same = keyed[id].eqNullSafe(added[number]) & (keyed[hashed] == added[hashed])
-    found = F.array_sort(F.concat(F.col(into), F.coalesce(F.col(extra), F.array().cast(SPANS))))
-    return keyed.join(added, same, "left").select(*[keyed[c] for c in docs.columns], found.alias(into))
+    body, hashed = F.coalesce(F.col(text), F.lit("")), unused(docs, "text_hash")
+    named = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    base = pattern_spans(body)
+    spans = F.concat(base, candidate_spans(body, base))
+
+    out = new_run_dir(docs.sparkSession, "credentials")
+    docs.select(
+        F.xxhash64(body).alias("hash"), named(owner).alias("owner"),
+        (named(repository) if repository else F.xxhash64(body).cast("string")).alias("repository"),
+        F.explode(F.array_distinct(F.transform(spans, lambda s: s["value"]))).alias("value"),
+    ).write.parquet(out)
+    common = widely_copied(docs.sparkSession.read.parquet(out), max_owners, max_repositories)
+
+    keyed = docs.withColumn(hashed, F.xxhash64(body)).withColumn(into, spans)
+    live = lambda s: ~F.coalesce(F.array_contains(common["examples"], s["value"]), F.lit(False))
+    found = F.filter(F.transform(keyed[into], lambda s: s.withField("live", live(s))), lambda s: (s["kind"] < len(PATTERNS)) | s["live"])
+    return keyed.join(common, keyed[hashed] == common["hash"], "left").select(*[keyed[c] for c in docs.columns], F.array_sort(found).alias(into))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -125,10 +140,14 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))).otherwise(text)
 
 
-def mask_secrets(docs: DataFrame, text: str = "text", length: str = "n_chars", **columns: str) -> DataFrame:
-    """The same rows with the credentials in their texts masked, and the length, if the table has it, counted anew."""
+def mask_secrets(docs: DataFrame, text: str = "text", length: str = "n_chars", **columns: str | int) -> DataFrame:
+    """The same rows with the live credentials in their texts masked, and the length, if the table has it, counted anew.
+
+    Examples that many owners hold stay as they are. columns: as for ``with_secrets``.
+    """
     name = unused(docs, "secrets")
     found = with_secrets(docs, text=text, into=name, **columns)
+    found = found.withColumn(name, F.filter(name, lambda s: s["live"]))
     found = found.withColumn(text, masked(F.col(text), F.col(name)))
     if length in docs.columns:
         found = found.withColumn(length, F.when(F.size(name) > 0, F.length(text)).otherwise(F.col(length)).cast(docs.schema[length].dataType))
@@ -142,4 +161,5 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     return with_secrets(docs).select(
         "doc_id", *map(count, PATTERNS), F.sha2(joined(base), 256).alias("base_sha256"), joined(spans).alias("spans"), count("owned"),
+        F.size(F.filter(spans, lambda s: ~s["live"])).cast("long").alias("n_examples"),
     )

@@ -5,7 +5,8 @@ Documents are ordered by (hash of the text, id), which keeps equal texts togethe
 and yet can split a text that has more copies than a shard can take. Boundaries are
 found by counting: every round counts, over all partitions, the exact bytes below a
 set of probe keys and narrows each boundary to the gap between two probes that holds
-it, until the error is within the tolerance. Then the documents move once.
+it, until the error is within the tolerance. A boundary among the copies of one text
+then moves to the nearer end of them, unless they are too many. Then the documents move once.
 """
 
 from __future__ import annotations
@@ -97,9 +98,24 @@ def boundaries(table: DataFrame, parts: int, total: int, tolerance: float) -> li
     return sorted(best[j][1] for j in low)
 
 
+def beside_groups(table: DataFrame, starts: list[int], limit: float) -> list[int]:
+    """The keys, moved to the nearer end of equal texts of up to ``limit`` bytes that they would part."""
+    around = {s: (s // SPAN * SPAN, min(s // SPAN * SPAN + SPAN, SPAN * SPAN - 1)) for s in starts}
+    keys = sorted({*starts, *(k for ends in around.values() for k in ends)})
+    below = dict(zip(keys, map(int, counted(table, keys)[0])))
+
+    def moved(s: int) -> int:
+        low, high = around[s]
+        if below[high] - below[low] > limit:
+            return s
+        return low if below[s] - below[low] <= below[high] - below[s] else high
+
+    return sorted(map(moved, starts))
+
+
 def in_byte_shards(
     docs: DataFrame, shards: int = 16, id: str = "doc_id", text: str = "text",
-    tolerance: float = 0.001, part_bytes: int = 32 << 20,
+    tolerance: float = 0.001, part_bytes: int = 32 << 20, together: float = 0.05,
 ) -> DataFrame:
     """Moves every document into one of ``shards`` ordered shards of nearly equal size.
 
@@ -107,8 +123,9 @@ def in_byte_shards(
     none), ``shard`` and ``slot``, the place in the shard, without gaps from 0. Rows
     come back as ``shard`` and ``slot`` order them, a shard in as many partitions as
     it has ``part_bytes``. The boundaries are off by at most ``tolerance`` of such a
-    part, or by one document. Rows that agree in id and text stay in one part, and
-    null ids sort first. An empty table gives an empty one. The added names replace
+    part, or by one document, or by half of a group of equal texts: these stay in one
+    shard if they take at most a share ``together`` of a part. Rows that agree in id and
+    text always do, and null ids sort first. An empty table gives an empty one. The added names replace
     columns of the table that have them.
     """
     hashed, number, size = (unused(docs, c) for c in ("sort_hash", "sort_id", "sort_size"))
@@ -122,7 +139,7 @@ def in_byte_shards(
         total = table.agg(F.sum(size)).first()[0] or 0
         per_shard = max(1, -(-total // (shards * part_bytes)))
         parts = shards * per_shard
-        starts = boundaries(table, parts, total, tolerance) if total else []
+        starts = beside_groups(table, boundaries(table, parts, total, tolerance), together * total / parts) if total else []
         rows_before = [0, *map(int, counted(table, starts)[1])] if starts else [0] * parts
     finally:
         table.unpersist()

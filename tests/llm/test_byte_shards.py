@@ -30,6 +30,17 @@ def test_shards_are_even_with_a_text_that_fills_a_third(spark, part_bytes):
     assert len({r.shard for r in rows if r["text"] == "copy " * 20}) < 8
 
 
+def test_small_groups_of_equal_texts_stay_together(spark):
+    texts = [f"text {i // 3} " * 3 for i in range(3000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    rows, found = shards_of(df, 16)
+    assert len({(r["text"], r.shard) for r in rows}) == 1000
+    sizes = [sum(r["size"] for r in s) for s in found.values()]
+    assert len(sizes) == 16 and max(sizes) - min(sizes) <= 3 * 40
+    parted, _ = shards_of(df, 16, together=0)
+    assert len({(r["text"], r.shard) for r in parted}) > 1000
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert byte_shards.in_byte_shards(spark.createDataFrame([], schema)).count() == 0

@@ -3,7 +3,8 @@
 A short list of rules settles part of the pages. For the others, trust spreads from
 the hosts that rules allow along their links, and distrust from the hosts that rules
 block against the direction of links, since who links to a bad host is suspect. Both
-are personalised PageRanks over the graph of hosts, computed side by side.
+are personalised PageRanks over the graph of hosts, computed side by side. A host is
+suspect for its neighbours only: that a rule blocks one of its paths says nothing of the others.
 """
 
 from __future__ import annotations
@@ -79,9 +80,9 @@ def host_edges(links: DataFrame) -> DataFrame:
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.7, rounds: int = 12) -> DataFrame:
-    """Personalised PageRank of each ``kind`` of seeds, as (kind, host, score).
+    """Personalised PageRank of each ``kind`` of seeds, as (kind, host, score, received).
 
-    edges: (kind, origin, host, links), seeds: (kind, host, weight). Weights are scaled
+    received is the part of the score that came over links. edges: (kind, origin, host, links), seeds: (kind, host, weight). Weights are scaled
     to a sum of 1 for each kind. What a host without links holds ends there. After
     ``rounds`` steps a share of ``damping ** rounds`` is still under way.
     """
@@ -90,10 +91,11 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.7, rounds:
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = seeds.join(F.broadcast(total), "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score"))
     start = start.checkpoint()
-    base, scores = start.withColumn("score", (1 - damping) * F.col("score")), start
+    base, scores = start.select("kind", "host", ((1 - damping) * F.col("score")).alias("score"), F.lit(0.0).alias("received")), start
     for n in range(1, rounds + 1):
-        moved = steps.join(scores.withColumnRenamed("host", "origin"), ["kind", "origin"]).select("kind", "host", (F.col("share") * F.col("score")).alias("score"))
-        scores = moved.unionByName(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        moved = steps.join(scores.select("kind", F.col("host").alias("origin"), "score"), ["kind", "origin"])
+        moved = moved.select("kind", "host", (F.col("share") * F.col("score")).alias("score")).withColumn("received", F.col("score"))
+        scores = moved.unionByName(base).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("received").alias("received"))
         if n % 4 == 0 or n == rounds:
             scores = scores.checkpoint()  # a lost executor then costs four steps at most
     steps.unpersist()
@@ -104,8 +106,9 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RU
     """A verdict for the ``url`` of every page.
 
     Adds host, path, rule (the longest that fits, else null), trust, distrust and
-    verdict: the rule's, or block if the host's distrust exceeds ``threshold`` times
-    its trust, else allow. Hosts that neither reaches, and pages without a host, are
+    verdict: the rule's, or block if the distrust that other hosts pass on exceeds
+    ``threshold`` times the host's trust, else allow. A host seeds either by the share of
+    its pages that rules allow or block. Hosts that neither reaches, and pages without a host, are
     allowed. links: (source, target) addresses. Keeps all rows, repeated ones too;
     the added names replace columns of the table that have them.
     """
@@ -113,18 +116,18 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RU
     own = [c for c in pages.columns if c.lower() not in added]
     parts = pages.select(*own, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
+    share = lambda verdict: F.count_if(F.col("rule.verdict") == verdict) / F.count("*")
     seeds = (
-        judged.where("rule is not null and host <> ''")
-        .groupBy(F.when(F.col("rule.verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host")
-        .agg(F.count("*").cast("double").alias("weight"))
+        judged.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+        .unpivot("host", ["trust", "distrust"], "kind", "weight").where("weight > 0")
     )
     edges = keep(host_edges(links))
     both = reduce(DataFrame.unionByName, [
         edges.select(F.lit("trust").alias("kind"), F.col("source").alias("origin"), F.col("target").alias("host"), "links"),
         edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("origin"), F.col("source").alias("host"), "links"),
     ])
-    score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    hosts = propagate(both, seeds).groupBy("host").agg(score("trust"), score("distrust"))
+    total = lambda kind, column: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(column))), F.lit(0.0)).alias(kind)
+    hosts = propagate(both, seeds).groupBy("host").agg(total("trust", "score"), total("distrust", "received"))
     edges.unpersist()
     found = judged.join(hosts, "host", "left").fillna(0.0, ["trust", "distrust"])
     by_host = F.when(F.col("distrust") > threshold * F.col("trust"), "block").otherwise("allow")

@@ -55,7 +55,8 @@ def test_only_links_in_pages_connect_hosts(spark, tmp_path):
     rows = [
         (1, "http://a.net/es/1", "<p>no links</p>"), (2, "http://b.org/1", '<a href="/own">o</a>'),
         (3, "http://c.org/1", '<a href="http://a.net/es/1">A</a>'), (4, "http://d.org/1", None),
+        (5, "http://a.net/en/1", "another path of a host with a blocked one"),
     ]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     got = {r.page_id: r.verdict for r in host_trust.page_verdicts(spark, str(tmp_path)).collect()}
-    assert got == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "allow"}

@@ -72,6 +72,10 @@ class Transducer:
         self.parents: dict[bytes, tuple[bytes, bytes]] = {}
         for a, b in merges:
             self.parents.setdefault(a + b, (a, b))
+        self.after: dict[bytes, dict[bytes, int]] = {}
+        for i, (a, b) in enumerate(merges):
+            self.after.setdefault(a, {})[b] = i
+        self.edges: tuple[dict[bytes, list[tuple[bytes, int]]], ...] = ({}, {})
         self.longer: dict[bytes, list[bytes]] = {}
         for t in tokens:
             for i in range(1, len(t)):
@@ -100,27 +104,34 @@ class Transducer:
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The parts that end (side 1) or begin (side 0) a token while it is merged,
         each with the rank of the merge that uses it up."""
-        parts, until = [(token, len(self.rank))], self.parents.get(token)
-        while until:
-            parts.append((until[side], self.rank[until]))
-            until = self.parents.get(until[side])
+        parts = self.edges[side].get(token)
+        if parts is None:
+            parts, until = [(token, len(self.rank))], self.parents.get(token)
+            while until:
+                parts.append((until[side], self.rank[until]))
+                until = self.parents.get(until[side])
+            self.edges[side][token] = parts
         return parts
 
+    def stay_apart(self, last: bytes, token: bytes) -> bool:
+        """Whether no merge across the border comes before the merges that use up its
+        two parts. Of equal merges the left one comes first."""
+        begins = self.edge(token, 0)
+        for a, a_until in self.edge(last, 1):
+            if ranks := self.after.get(a):
+                for b, b_until in begins:
+                    if b in ranks and ranks[b] < a_until and ranks[b] <= b_until:
+                        return False
+        return True
+
     def may_follow(self, last: bytes | None, token: bytes) -> bool:
-        """Whether both stay whole side by side: no merge across the border comes
-        before the merges that use up its two parts. Of equal merges the left one
-        comes first."""
+        """Whether both tokens stay whole side by side."""
         known = self.pairs.get((last, token))
         if known is None:
             if last is None:
                 known = self.merged(token) == [token]
             else:
-                rank, begins = self.rank.get, self.edge(token, 0)
-                known = self.may_follow(None, token) and not any(
-                    (r := rank((a, b))) is not None and r < a_until and r <= b_until
-                    for a, a_until in self.edge(last, 1)
-                    for b, b_until in begins
-                )
+                known = self.may_follow(None, token) and self.stay_apart(last, token)
             self.pairs[last, token] = known
         return known
 
@@ -184,7 +195,7 @@ class Counter(dict):
     def __missing__(self, word: bytes) -> int:
         if word[-1:] in MARKS and word[-2:-1].isalpha():
             return self[word[:-1]] + 1
-        n = self.pieces(b" " + word)
+        n = self.machine.count(b" " + word) if word.isalpha() else self.pieces(b" " + word)  # letters are one piece
         if len(word) <= MAX_WORD_BYTES:
             if len(self) >= MAX_WORDS:
                 self.clear()

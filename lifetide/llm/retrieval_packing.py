@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -28,9 +29,11 @@ from lifetide.sources.tables import read_table
 
 END_ID = 1
 K1, B = 1.2, 0.75
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 PARTITION_BYTES = 32 << 20
-MAX_WORDS = 1_200_000
+# What a worker process keeps of words between shards, and what each takes beside its letters.
+MAX_WORD_BYTES = 128 << 20
+WORD_BYTES = 150
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -47,18 +50,39 @@ class Words:
             raise ValueError("only tokenizers that ignore case are supported")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
+        marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
+        self.marks = {m: ids[0] for m, ids in marks.items() if len(ids) == 1}
         self.clear()
 
     def clear(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.stems, self.ids, self.ends = array("i"), array("I"), array("q", [0])
-
-    def add(self, word: str, ids: list[int], stem: int | None = None) -> None:
-        self.stems.append(len(self.numbers) if stem is None else stem)
-        self.numbers[word] = len(self.numbers)
-        self.ids.extend(ids)
-        self.ends.append(len(self.ids))
+        self.held = 0  # bytes, roughly
+        # Of each word its stem and the id of the mark that follows it, or -1.
+        self.stems, self.ending = array("i"), array("i")
+        # Of each stem its ids.
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def add(self, words: list[str], stems: Iterable[int], ending: Iterable[int]) -> None:
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.stems.extend(stems)
+        self.ending.extend(ending)
+        self.held += sum(map(len, words)) + WORD_BYTES * len(words)
+
+    def add_stems(self, stems: list[str]) -> None:
+        """Letters alone are encoded many at once, with spaces between."""
+        first, sizes = len(self.ends) - 1, [np.zeros(0, np.int64)]
+        plain, other = [], []
+        for s in stems:
+            (plain if s.isascii() and s.isalpha() else other).append(s)
+        for i in range(0, len(plain), 500):
+            found = self.tokenizer.encode(" ".join(plain[i : i + 500]), add_special_tokens=False)
+            self.ids.extend(found.ids)
+            sizes.append(np.bincount(found.word_ids))
+        for found in self.tokenizer.encode_batch_fast(other, add_special_tokens=False):
+            self.ids.extend(found.ids)
+            sizes.append(np.array([len(found)]))
+        self.ends.frombytes((self.ends[-1] + np.cumsum(np.concatenate(sizes))).tobytes())
+        self.add(plain + other, range(first, first + len(stems)), repeat(-1, len(stems)))
 
     def numbered(self, texts: list[str]) -> list[np.ndarray]:
         """The words of each text, as numbers."""
@@ -67,14 +91,12 @@ class Words:
         for word in set().union(*split).difference(self.numbers):
             stem = word[:-1] if word[-1:] in self.marks and word[-2:-1].isalpha() else word
             stems[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
-        new = sorted({s for s in stems.values() if s not in self.numbers})
-        for stem, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.add(stem, found.ids)
-        for word, stem in stems.items():
-            if word not in self.numbers:
-                n = self.numbers[stem]
-                marked = word[-1:] in self.marks and len(word) > len(stem)
-                self.add(word, [*self.ids[self.ends[n] : self.ends[n + 1]], *(self.marks[word[-1]] if marked else ())], n)
+        self.add_stems(sorted(set(stems.values()).difference(self.numbers)))
+        forms = {word: stem for word, stem in stems.items() if word not in self.numbers}
+        self.add(
+            list(forms), [self.stems[self.numbers[stem]] for stem in forms.values()],
+            [self.marks[word[-1]] if len(word) > len(stem) else -1 for word, stem in forms.items()],
+        )
         return [np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)) for words in split]
 
     def stemmed(self, words: np.ndarray) -> np.ndarray:
@@ -83,11 +105,15 @@ class Words:
 
     def tokens(self, words: np.ndarray) -> np.ndarray:
         """The ids of numbered words, then the end id."""
-        ends = np.frombuffer(self.ends, np.int64)
-        start, length = ends[words], ends[words + 1] - ends[words]
-        before = np.cumsum(length)
-        at = np.repeat(start - before + length, length) + np.arange(before[-1] if len(before) else 0)
-        return np.append(np.frombuffer(self.ids, np.uint32)[at], np.uint32(END_ID)).astype("<u4")
+        stems, ending = self.stemmed(words), np.frombuffer(self.ending, np.int32)[words]
+        ends, marked = np.frombuffer(self.ends, np.int64), ending >= 0
+        start = ends[stems]
+        length = ends[stems + 1] - start + marked
+        after = np.cumsum(length)
+        at = np.repeat(start - after + length, length) + np.arange(after[-1] if len(after) else 0)
+        ids = np.frombuffer(self.ids, np.uint32).take(at, mode="clip")
+        ids[after[marked] - 1] = ending[marked]
+        return np.append(ids, np.uint32(END_ID)).astype("<u4")
 
 
 @lru_cache(maxsize=1)
@@ -176,17 +202,6 @@ def shard_key(text: Column) -> Column:
     return F.coalesce(F.array_min(F.transform(words, lambda w: F.when(F.length(w) > 6, F.xxhash64(w)))), F.lit(0))
 
 
-def cut_points(rows: DataFrame, place: Column, parts: int) -> np.ndarray:
-    """Places that cut the table into parts of about equal size. They only balance the
-    work, so some hundred rows for each part tell enough."""
-    if parts == 1:
-        return np.zeros(0, np.int64)
-    share = min(1.0, 300 * parts / max(1, rows.count()))
-    shares = [k / parts for k in range(1, parts)]
-    found = rows.sample(share, seed=1).select(place.alias("place")).agg(F.percentile_approx("place", shares, 10_000)).first()[0]
-    return np.array(found or [], np.int64)
-
-
 def pack_documents(
     docs: DataFrame, tokenizer: str, window: int = 2048, id: str = "doc_id", text: str = "text", shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
@@ -227,25 +242,19 @@ def pack_documents(
                 if held >= shard_bytes:
                     yield packed()
                     ids, numbers, held = [], [], 0
-                    if len(words.numbers) > MAX_WORDS:
+                    if words.held > MAX_WORD_BYTES:
                         words.clear()
         if ids:
             yield packed()
-        if len(words.numbers) > MAX_WORDS:
+        if words.held > MAX_WORD_BYTES:
             words.clear()
 
     # Places on a line where texts with the same key are neighbours; their ids tell them apart,
     # so that a key with very many texts is split too.
     place = shard_key(F.col("text")).bitwiseAND(~0xFFFFFF).bitwiseOR(F.xxhash64("id").bitwiseAND(0xFFFFFF))
     parts = max(1, -(-size // PARTITION_BYTES))
-    cuts = cut_points(rows, place, parts)
-
-    @F.arrow_udf("int")
-    def part_of(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(cuts, places.to_numpy(), "right").astype(np.int32))
-
-    placed = rows.withColumn("place", place).withColumn("part", part_of("place")).repartitionById(parts, F.col("part"))
-    return placed.sortWithinPartitions("place", "id").select("id", "text").mapInArrow(pack_shards, SCHEMA)
+    placed = rows.withColumn("place", place).repartitionByRange(parts, "place").sortWithinPartitions("place", "id")
+    return placed.select("id", "text").mapInArrow(pack_shards, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -68,19 +68,29 @@ class Words:
         self.ending.extend(ending)
         self.held += sum(map(len, words)) + WORD_BYTES * len(words)
 
+    def add_each(self, stems: list[str]) -> np.ndarray:
+        """Adds the ids of each, and returns how many it has."""
+        found = self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)
+        for f in found:
+            self.ids.extend(f.ids)
+        return np.array([len(f) for f in found], np.int64)
+
     def add_stems(self, stems: list[str]) -> None:
-        """Letters alone are encoded many at once, with spaces between."""
+        """Letters alone are encoded many at once, with spaces between, unless they part into several words."""
         first, sizes = len(self.ends) - 1, [np.zeros(0, np.int64)]
         plain, other = [], []
         for s in stems:
-            (plain if s.isascii() and s.isalpha() else other).append(s)
-        for i in range(0, len(plain), 500):
-            found = self.tokenizer.encode(" ".join(plain[i : i + 500]), add_special_tokens=False)
-            self.ids.extend(found.ids)
-            sizes.append(np.bincount(found.word_ids))
-        for found in self.tokenizer.encode_batch_fast(other, add_special_tokens=False):
-            self.ids.extend(found.ids)
-            sizes.append(np.array([len(found)]))
+            (plain if s.isalpha() else other).append(s)
+        runs = [plain[i : i + 500] for i in range(0, len(plain), 500)]
+        for run in runs:
+            found = self.tokenizer.encode(" ".join(run), add_special_tokens=False)
+            counts = np.bincount(found.word_ids)
+            if len(counts) == len(run):
+                self.ids.extend(found.ids)
+                sizes.append(counts)
+            else:
+                sizes.append(self.add_each(run))
+        sizes.append(self.add_each(other))
         self.ends.frombytes((self.ends[-1] + np.cumsum(np.concatenate(sizes))).tobytes())
         self.add(plain + other, range(first, first + len(stems)), repeat(-1, len(stems)))
 

@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,11 +95,10 @@ class Words:
         self.ends.frombytes((self.ends[-1] + np.cumsum(np.concatenate(sizes))).tobytes())
         self.add(plain + other, range(first, first + len(stems)), repeat(-1, len(stems)))
 
-    def numbered(self, texts: list[str]) -> list[np.ndarray]:
-        """The words of each text, as numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+    def add_words(self, words: list[str]) -> None:
+        """Adds those that are new."""
         stems = {}
-        for word in set().union(*split).difference(self.numbers):
+        for word in set(words).difference(self.numbers):
             stem = word[:-1] if word[-1:] in self.marks and word[-2:-1].isalpha() else word
             stems[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
         self.add_stems(sorted(set(stems.values()).difference(self.numbers)))
@@ -107,7 +107,19 @@ class Words:
             list(forms), [self.stems[self.numbers[stem]] for stem in forms.values()],
             [self.marks[word[-1]] if len(word) > len(stem) else -1 for word, stem in forms.items()],
         )
-        return [np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)) for words in split]
+
+    def numbered(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
+        """The words of each text, as numbers. Only different words pass through Python."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ").chunks
+        found = pc.dictionary_encode(pa.chunked_array([s.flatten() for s in split], pa.string())).chunks
+        words = found[-1].dictionary.to_pylist()  # all chunks have the same
+        self.add_words(words)
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
+        numbered = []
+        for lists, part in zip(split, found):
+            ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+            numbered += np.split(numbers[part.indices.to_numpy()], ends[:-1])
+        return numbered
 
     def stemmed(self, words: np.ndarray) -> np.ndarray:
         """The same words in lower case and without a mark at the end."""
@@ -230,11 +242,13 @@ def pack_documents(
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, first = words_of(definition), TaskContext.get().partitionId() << 32
         ids: list[int | None] = []
-        numbers: list[np.ndarray] = []
+        texts: list[pa.StringArray] = []
         held = 0
 
         def packed() -> pa.RecordBatch:
             nonlocal first
+            numbers = words.numbered(pa.chunked_array(texts))
+            texts.clear()
             tokens = [words.tokens(n) for n in numbers]
             out = [
                 (ids[d], at, n, zlib.crc32(tokens[d][at : at + n].tobytes()), len(tokens[d]), first + s, offset, score)
@@ -247,11 +261,11 @@ def pack_documents(
             for i in range(0, batch.num_rows, 200):
                 part = batch.slice(i, 200)
                 ids += part.column(0).to_pylist()
-                numbers += words.numbered(part.column(1).to_pylist())
+                texts.append(part.column(1))
                 held += part.column(1).nbytes
                 if held >= shard_bytes:
                     yield packed()
-                    ids, numbers, held = [], [], 0
+                    ids, held = [], 0
                     if words.held > MAX_WORD_BYTES:
                         words.clear()
         if ids:

@@ -32,6 +32,8 @@ END_ID = 1
 K1, B = 1.2, 0.75
 SHARD_BYTES = 16 << 20
 PARTITION_BYTES = 32 << 20
+# So much text at a time is split into words.
+SPLIT_BYTES = 2 << 20
 # What a worker process keeps of words between shards, and what each takes beside its letters.
 MAX_WORD_BYTES = 128 << 20
 WORD_BYTES = 150
@@ -243,12 +245,17 @@ def pack_documents(
         words, first = words_of(definition), TaskContext.get().partitionId() << 32
         ids: list[int | None] = []
         texts: list[pa.StringArray] = []
+        numbers: list[np.ndarray] = []
         held = 0
 
+        def split() -> None:
+            if texts:
+                numbers.extend(words.numbered(pa.chunked_array(texts)))
+                texts.clear()
+
         def packed() -> pa.RecordBatch:
             nonlocal first
-            numbers = words.numbered(pa.chunked_array(texts))
-            texts.clear()
+            split()
             tokens = [words.tokens(n) for n in numbers]
             out = [
                 (ids[d], at, n, zlib.crc32(tokens[d][at : at + n].tobytes()), len(tokens[d]), first + s, offset, score)
@@ -263,9 +270,12 @@ def pack_documents(
                 ids += part.column(0).to_pylist()
                 texts.append(part.column(1))
                 held += part.column(1).nbytes
+                if sum(t.nbytes for t in texts) >= SPLIT_BYTES:
+                    split()
                 if held >= shard_bytes:
                     yield packed()
                     ids, held = [], 0
+                    numbers.clear()
                     if words.held > MAX_WORD_BYTES:
                         words.clear()
         if ids:

@@ -92,3 +92,12 @@ def test_empty_table_and_taken_name(spark):
     assert compression_rules.with_quality(empty).count() == 0
     with pytest.raises(ValueError):
         compression_rules.with_quality(empty, into="Text")
+
+
+def test_every_good_text_counts(spark):
+    # Made-up texts: very many short ones, and just enough longer ones for a band of their own.
+    short = spark.range(60_000).selectExpr("id doc_id", "'too short to measure' text")
+    longer = spark.createDataFrame([(100_000 + i, prose(i, 60)[:349]) for i in range(compression_rules.ENOUGH)], "doc_id long, text string")
+    docs = short.unionByName(longer)
+    limits = compression_rules.learned_limits(docs, docs.select("doc_id"))
+    assert limits.band(300) != compression_rules.Limits().band(300)

@@ -92,9 +92,15 @@ def latest_invoice_date(df: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(df: DataFrame) -> DataFrame:
-    """Groups of identical rows (null matches null, NaN matches NaN) with copies."""
+    """Groups of identical rows (null matches null, NaN matches NaN) with copies.
+
+    Hashes are counted first. Most rows have no copy, and only those whose hash comes
+    again are grouped by all their columns, which takes far more memory.
+    """
+    hashed = df.select(*LINE_COLUMNS, F.xxhash64(*LINE_COLUMNS).alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1)
     return (
-        df.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        hashed.join(again, "_hash", "left_semi").groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
 

@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from lifetide.operators import approximate
+from lifetide.operators import approximate, profiling
 from lifetide.operators.cleaning import clean_lines
 from lifetide.operators.customers import rfm_metrics
 from lifetide.plans import snapshots
@@ -34,6 +34,16 @@ def test_approx_distinct_counts_within_bounds(spark):
         assert abs(approx[k] - n) <= (1 if n <= 100 else 0.05 * n)
 
 
+def test_only_lines_that_come_again_are_grouped_whole(spark, sf001):
+    line = invoice_lines(spark, sf001).limit(1)
+    made_up = line.drop("price", "invoice").crossJoin(spark.createDataFrame(
+        [("a", float("nan")), ("a", float("nan")), ("b", 0.0), ("b", -0.0), (None, None), (None, None), (None, 1.0), ("a", 1.0)],
+        "invoice string, price double"))
+    found = profiling.duplicate_lines(made_up)
+    assert sorted((str(r.invoice), str(r.price), r.copies) for r in found.collect()) == [("None", "None", 2), ("a", "nan", 2), ("b", "0.0", 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_approx_quantiles_rank_bound(spark):
     lines = _lines(spark)
     clean = clean_lines(lines)

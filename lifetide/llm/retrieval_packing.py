@@ -12,9 +12,10 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -34,8 +35,8 @@ SHARD_BYTES = 16 << 20
 PARTITION_BYTES = 32 << 20
 # So much text at a time is split into words.
 SPLIT_BYTES = 2 << 20
-# What a worker process keeps of words between shards, and what each takes beside its letters.
-MAX_WORD_BYTES = 128 << 20
+# What a worker process keeps of stems between shards, and what each takes beside its letters.
+MAX_WORD_BYTES = 80 << 20
 WORD_BYTES = 150
 
 PIECES = pa.schema([
@@ -45,6 +46,11 @@ PIECES = pa.schema([
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, score double"
 
 
+def strings(values: pa.StringArray) -> list[str]:
+    """The same as ``to_pylist``, several times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class Words:
     """Token ids by word, for tokenizers that ignore case and part letters from marks and spaces."""
 
@@ -54,22 +60,17 @@ class Words:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
-        self.marks = {m: ids[0] for m, ids in marks.items() if len(ids) == 1}
+        marks = {m: ids[0] for m, ids in marks.items() if len(ids) == 1}
+        # Marks that may follow a word, and their ids; -1 where none does.
+        self.marks, self.endings = list(marks), np.array([-1, *marks.values()])
         self.clear()
 
     def clear(self) -> None:
-        self.numbers: dict[str, int] = {}
+        # Stems are words in lower case and without a mark at the end.
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
         self.held = 0  # bytes, roughly
-        # Of each word its stem and the id of the mark that follows it, or -1.
-        self.stems, self.ending = array("i"), array("i")
-        # Of each stem its ids.
-        self.ids, self.ends = array("I"), array("q", [0])
-
-    def add(self, words: list[str], stems: Iterable[int], ending: Iterable[int]) -> None:
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        self.stems.extend(stems)
-        self.ending.extend(ending)
-        self.held += sum(map(len, words)) + WORD_BYTES * len(words)
+        # Where each stem's ids start, and how many it has.
+        self.ids, self.starts, self.sizes = array("I"), array("q"), array("q")
 
     def add_each(self, stems: list[str]) -> np.ndarray:
         """Adds the ids of each, and returns how many it has."""
@@ -78,45 +79,45 @@ class Words:
             self.ids.extend(f.ids)
         return np.array([len(f) for f in found], np.int64)
 
-    def add_stems(self, stems: list[str]) -> None:
+    def add_stems(self, stems: pa.StringArray) -> None:
         """Letters alone are encoded many at once, with spaces between, unless they part into several words."""
-        first, sizes = len(self.ends) - 1, [np.zeros(0, np.int64)]
-        plain, other = [], []
-        for s in stems:
-            (plain if s.isalpha() else other).append(s)
-        runs = [plain[i : i + 500] for i in range(0, len(plain), 500)]
-        for run in runs:
-            found = self.tokenizer.encode(" ".join(run), add_special_tokens=False)
-            counts = np.bincount(found.word_ids)
+        letters = pc.utf8_is_alpha(stems)
+        plain, other = strings(stems.filter(letters)), strings(stems.filter(pc.invert(letters)))
+        first, found = len(self.ids), [np.zeros(0, np.int64)]
+        for i in range(0, len(plain), 500):
+            run = plain[i : i + 500]
+            encoded = self.tokenizer.encode(" ".join(run), add_special_tokens=False)
+            counts = np.bincount(encoded.word_ids)
             if len(counts) == len(run):
-                self.ids.extend(found.ids)
-                sizes.append(counts)
+                self.ids.extend(encoded.ids)
+                found.append(counts)
             else:
-                sizes.append(self.add_each(run))
-        sizes.append(self.add_each(other))
-        self.ends.frombytes((self.ends[-1] + np.cumsum(np.concatenate(sizes))).tobytes())
-        self.add(plain + other, range(first, first + len(stems)), repeat(-1, len(stems)))
-
-    def add_words(self, words: list[str]) -> None:
-        """Adds those that are new."""
-        stems = {}
-        for word in set(words).difference(self.numbers):
-            stem = word[:-1] if word[-1:] in self.marks and word[-2:-1].isalpha() else word
-            stems[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
-        self.add_stems(sorted(set(stems.values()).difference(self.numbers)))
-        forms = {word: stem for word, stem in stems.items() if word not in self.numbers}
-        self.add(
-            list(forms), [self.stems[self.numbers[stem]] for stem in forms.values()],
-            [self.marks[word[-1]] if len(word) > len(stem) else -1 for word, stem in forms.items()],
-        )
+                found.append(self.add_each(run))
+        found.append(self.add_each(other))
+        sizes = np.concatenate(found)
+        # Back from letters first to the given order.
+        order = np.argsort(np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable"))
+        self.starts.frombytes((first + np.cumsum(sizes) - sizes)[order].tobytes())
+        self.sizes.frombytes(sizes[order].tobytes())
+        self.held += stems.nbytes + WORD_BYTES * len(stems)
+
+    def numbers_of(self, words: pa.StringArray) -> np.ndarray:
+        """A number for each word, made of those of its stem and of the mark after it."""
+        mark = pc.index_in(pc.utf8_slice_codeunits(words, -1), value_set=pa.array(self.marks, pa.string()))
+        marked = pc.and_(pc.is_valid(mark), pc.utf8_is_alpha(pc.utf8_slice_codeunits(words, -2, -1)))
+        stems = pc.if_else(marked, pc.utf8_slice_codeunits(words, 0, -1), words)
+        found = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems).dictionary_encode()
+        stems, known = found.dictionary, len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, strings(stems)), np.int32, len(stems))
+        self.add_stems(stems.filter(pa.array(numbers >= known)))
+        ending = pc.if_else(marked, pc.add(mark, 1), 0).to_numpy(zero_copy_only=False)
+        return numbers[found.indices.to_numpy()] * len(self.endings) + ending.astype(np.int32)
 
     def numbered(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
-        """The words of each text, as numbers. Only different words pass through Python."""
+        """The words of each text, as numbers. Only different stems pass through Python."""
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ").chunks
         found = pc.dictionary_encode(pa.chunked_array([s.flatten() for s in split], pa.string())).chunks
-        words = found[-1].dictionary.to_pylist()  # all chunks have the same
-        self.add_words(words)
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
+        numbers = self.numbers_of(found[-1].dictionary)  # all chunks have the same
         numbered = []
         for lists, part in zip(split, found):
             ends = np.cumsum(pc.list_value_length(lists).to_numpy())
@@ -125,19 +126,30 @@ class Words:
 
     def stemmed(self, words: np.ndarray) -> np.ndarray:
         """The same words in lower case and without a mark at the end."""
-        return np.frombuffer(self.stems, np.int32)[words]
-
-    def tokens(self, words: np.ndarray) -> np.ndarray:
-        """The ids of numbered words, then the end id."""
-        stems, ending = self.stemmed(words), np.frombuffer(self.ending, np.int32)[words]
-        ends, marked = np.frombuffer(self.ends, np.int64), ending >= 0
-        start = ends[stems]
-        length = ends[stems + 1] - start + marked
-        after = np.cumsum(length)
-        at = np.repeat(start - after + length, length) + np.arange(after[-1] if len(after) else 0)
-        ids = np.frombuffer(self.ids, np.uint32).take(at, mode="clip")
-        ids[after[marked] - 1] = ending[marked]
-        return np.append(ids, np.uint32(END_ID)).astype("<u4")
+        return words // len(self.endings)
+
+    def tokens(self, docs: list[np.ndarray]) -> list[np.ndarray]:
+        """The ids of each document's numbered words, then the end id."""
+        found = []
+        starts, sizes = np.frombuffer(self.starts, np.int64), np.frombuffer(self.sizes, np.int64)
+        pool = np.frombuffer(self.ids, np.uint32)
+        for i in range(0, len(docs), 100):
+            part = docs[i : i + 100]
+            # The end id follows a document's last word like a mark.
+            stems, ending = np.divmod(np.concatenate(part), len(self.endings))
+            ending, last = self.endings[ending], np.cumsum([len(d) for d in part]) - 1
+            marked = ending >= 0
+            room = sizes[stems] + marked
+            room[last] += 1
+            after = np.cumsum(room)
+            at = np.repeat(starts[stems] - after + room, room) + np.arange(after[-1])
+            ids = pool.take(at, mode="clip") if len(pool) else np.zeros(len(at), np.uint32)
+            place = after - 1
+            place[last] -= 1
+            ids[place[marked]] = ending[marked]
+            ids[after[last] - 1] = END_ID
+            found += np.split(ids.astype("<u4", copy=False), after[last[:-1]])
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -151,11 +163,14 @@ class Index:
 
     def __init__(self, docs: list[np.ndarray]):
         size = np.array([len(d) for d in docs], np.float32)
-        counted = [np.unique(d, return_counts=True) for d in docs]
-        self.terms = [t for t, _ in counted]
+        self.terms, often = [], []
+        for d in docs:
+            terms, counts = np.unique(d, return_counts=True)
+            self.terms.append(terms)
+            often.append(counts.astype(np.float32))
         term = np.concatenate(self.terms)
         doc = np.repeat(np.arange(len(docs), dtype=np.int32), [len(t) for t in self.terms])
-        often = np.concatenate([n.astype(np.float32) for _, n in counted])
+        often = np.concatenate(often)
         order = np.argsort(term, kind="stable")
         self.docs = doc[order]
         span = int(term.max()) + 1 if len(term) else 0
@@ -176,6 +191,12 @@ class Index:
         at = np.repeat(start - before + length, length) + np.arange(before[-1] if len(before) else 0)
         return np.bincount(self.docs[at], self.weights[at], minlength=len(self.terms))
 
+    def drop(self, used: np.ndarray) -> None:
+        """Documents marked in ``used`` answer no more."""
+        kept = ~used[self.docs]
+        self.ends = np.concatenate([[0], np.cumsum(kept)])[self.ends]
+        self.docs, self.weights = self.docs[kept], self.weights[kept]
+
 
 def pack(docs: list[np.ndarray], sizes: list[int], window: int) -> Iterator[tuple[int, int, int, int, int, float]]:
     """(document, start, length, sequence, offset, score) of all pieces of one shard.
@@ -193,6 +214,7 @@ def pack(docs: list[np.ndarray], sizes: list[int], window: int) -> Iterator[tupl
             left[d] -= window
             sequence += 1
     index, seed, following = Index(docs), 0, None
+    indexed = unused = len(docs)
     while True:
         if following is None:
             while seed < len(docs) and not left[seed]:
@@ -200,6 +222,9 @@ def pack(docs: list[np.ndarray], sizes: list[int], window: int) -> Iterator[tupl
             if seed == len(docs):
                 return
             following = seed
+        if unused < 0.9 * indexed:
+            index.drop(left == 0)
+            indexed = unused
         scores = np.where(left > 0, index.scores(following), -1.0)
         doc, score, room = following, 0.0, window
         following = None
@@ -213,6 +238,7 @@ def pack(docs: list[np.ndarray], sizes: list[int], window: int) -> Iterator[tupl
             if left[doc]:
                 following = doc
                 break
+            unused -= 1
             doc = int(np.argmax(scores))
             score = float(scores[doc])
             if score < 0:
@@ -256,7 +282,7 @@ def pack_documents(
         def packed() -> pa.RecordBatch:
             nonlocal first
             split()
-            tokens = [words.tokens(n) for n in numbers]
+            tokens = words.tokens(numbers)
             out = [
                 (ids[d], at, n, zlib.crc32(tokens[d][at : at + n].tobytes()), len(tokens[d]), first + s, offset, score)
                 for d, at, n, s, offset, score in pack([words.stemmed(n) for n in numbers], [len(t) for t in tokens], window)

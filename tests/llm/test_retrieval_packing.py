@@ -3,8 +3,10 @@
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -61,5 +63,23 @@ def test_neighbours_share_words():
     assert len(together) == 12 and all(len(t) == 1 for t in together.values())
 
 
+def test_forms_of_a_word_are_kept_once(path):
+    words = retrieval_packing.Words(Path(path).read_text(encoding="utf-8"))
+    texts = ["Hello hello. HELLO,\nworld", "", "world. hello"]
+    numbers = words.numbered(pa.chunked_array([texts], pa.string()))
+    assert set(words.numbers) == {"hello", "world", ""}
+    library = Tokenizer.from_file(path)
+    assert [t.tolist() for t in words.tokens(numbers)] == [library.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+
+
+def test_used_documents_leave_the_index():
+    pick = np.random.default_rng(2)
+    index = retrieval_packing.Index([pick.integers(0, 200, 30) for _ in range(50)])
+    used, before, size = np.arange(50) % 3 == 0, index.scores(1), len(index.docs)
+    index.drop(used)
+    assert len(index.docs) < size and before[~used].any()
+    assert (index.scores(1) == np.where(used, 0, before)).all()
+
+
 def test_empty_table(spark, path):
     assert retrieval_packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
